@@ -73,8 +73,12 @@ def parse_json_records(
         raise ValueError(f"{len(paths)} JSON paths for {len(schema.fields)} columns")
     keep_cols = [F.col(k) for k in keep]
     text = F.col(text_col)
-    # Each step is its own projection so the parse runs once per record and
-    # the generated code stays small.
+    # Every step is its own projection and carries a fresh spark_partition_id()
+    # that the next step reads.  The id is non-deterministic, so the optimizer
+    # neither merges the steps nor pushes filters through them: merged, the
+    # parse would be inlined into every column (code beyond the 64 KB method
+    # limit, and an exponential blow-up of inferred constraints).
+    barrier = F.spark_partition_id().alias("_part")
     step1 = df.select(
         *keep_cols,
         (text.isNull() | (trim_ws(text) == F.lit(""))).alias("_blank"),
@@ -83,34 +87,39 @@ def parse_json_records(
             F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), text, F.lit("]"))),
             "$", "array<variant>",
         ).alias("_pairs"),
+        barrier,
     )
-    step2 = step1.select(
+    step2 = step1.where(F.col("_part") >= 0).select(
         *keep_cols, "_blank",
         F.coalesce(F.col("_brace") & (F.array_size("_pairs") == F.lit(2)), F.lit(False)).alias("_one"),
         F.element_at("_pairs", 1).alias("_obj"),
+        barrier,
     )
     names = [f"_r{i}" for i in range(len(paths))]
     raws = []
     for p, f in zip(paths, schema.fields):
         r = F.variant_get(F.col("_obj"), p, "string")
         raws.append(F.when(r != F.lit(""), r) if f.name in empty_is_null else r)
-    step3 = step2.select(*keep_cols, "_blank", "_one", *[r.alias(n) for r, n in zip(raws, names)])
+    step3 = step2.where(F.col("_part") >= 0).select(
+        *keep_cols, "_blank", "_one", *[r.alias(n) for r, n in zip(raws, names)], barrier)
     tnames = [f"_t{i}" for i in range(len(paths))]
-    step4 = step3.select(
+    step4 = step3.where(F.col("_part") >= 0).select(
         *keep_cols, "_blank", "_one", *names,
         *[_typed(F.col(n), f.dataType).alias(t) for n, t, f in zip(names, tnames, schema.fields)],
+        barrier,
     )
     bad_any = F.lit(False)
     for n, t in zip(names, tnames):
         bad_any = bad_any | (F.col(n).isNotNull() & F.col(t).isNull())
-    step5 = step4.select(
+    step5 = step4.where(F.col("_part") >= 0).select(
         *keep_cols, *tnames,
         F.when(F.col("_blank"), F.lit(BLANK))
         .when(~F.col("_one"), F.lit(NOT_JSON))
         .when(bad_any, F.lit(BAD_VALUE))
         .otherwise(F.lit(OK)).alias("_status"),
+        barrier,
     )
-    return step5.select(
+    return step5.where(F.col("_part") >= 0).select(
         *[F.when(F.col("_status") == F.lit(OK), F.col(t)).cast(f.dataType).alias(f.name)
           for t, f in zip(tnames, schema.fields)],
         *keep_cols, "_status",
