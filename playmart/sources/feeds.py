@@ -195,22 +195,32 @@ def _relative(path: Column, prefix: str) -> Column:
     return F.when(bare.startswith(F.lit(root + "/")), F.substring(bare, len(root) + 2, 1 << 30)).otherwise(path)
 
 
+def split_lines(files: DataFrame) -> DataFrame:
+    """Whole files ``(path, value, ...)`` as numbered lines ``(path, line_no, line, ...)``.
+
+    Line numbers count from 1 within each file; a trailing newline does not
+    make an extra line.  Other columns are carried to every line.
+    """
+    extra = [c for c in files.columns if c not in ("path", "value")]
+    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
+    return files.select(
+        "path", *extra, F.posexplode(F.split(body, "\r?\n")).alias("pos", "line")
+    ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", *extra)
+
+
 def read_text_lines(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every file under ``prefix`` (subfolders included) as ``(path, line_no, line)``.
+    """Every file under ``prefix`` (subfolders included) as ``(path, line_no, line, received_at)``.
 
-    Line numbers count from 1 within each file.  A file is read as one
-    record to number its lines, so a single file must fit in a task; the
-    event log is delivered in six-hour files, far below that.  A trailing
-    newline does not make an extra line.
+    A file is read as one record to number its lines, so a single file must
+    fit in a task; the event log is delivered in six-hour files, far below
+    that.  ``received_at`` is the file's modification time.
     """
     files = (
         spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-        .text(prefix).select(_relative(F.col("_metadata.file_path"), prefix).alias("path"), "value")
+        .text(prefix).select(_relative(F.col("_metadata.file_path"), prefix).alias("path"), "value",
+                             F.col("_metadata.file_modification_time").alias("received_at"))
     )
-    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
-    return files.select(
-        "path", F.posexplode(F.split(body, "\r?\n")).alias("pos", "line")
-    ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return split_lines(files)
 
 
 def read_text_documents(spark: SparkSession, prefix: str) -> DataFrame:
