@@ -217,7 +217,7 @@ def read_text_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """
     files = (
         spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-        .text(prefix).select(_relative(F.col("_metadata.file_path"), prefix).alias("path"), "value",
+        .format("text").load(prefix).select(_relative(F.col("_metadata.file_path"), prefix).alias("path"), "value",
                              F.col("_metadata.file_modification_time").alias("received_at"))
     )
     return split_lines(files)
@@ -227,7 +227,7 @@ def read_text_documents(spark: SparkSession, prefix: str) -> DataFrame:
     """Every file under ``prefix`` (subfolders included) as one ``(path, body)`` row."""
     return (
         spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-        .text(prefix).select(_relative(F.col("_metadata.file_path"), prefix).alias("path"),
+        .format("text").load(prefix).select(_relative(F.col("_metadata.file_path"), prefix).alias("path"),
                              F.col("value").alias("body"))
     )
 
