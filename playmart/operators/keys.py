@@ -41,7 +41,10 @@ def with_surrogate_key(
     """
     b = buckets or default_buckets(df)
     cols = [F.col(c) for c in order]
-    hashed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(b)).cast("int"))
+    # coalesce() makes the bucket provably non-NULL, so the join below infers
+    # no extra filter and both uses of `hashed` stay identical: Spark then
+    # computes the input once and reuses its shuffle for the bucket sizes.
+    hashed = df.withColumn("_bucket", F.coalesce(F.pmod(F.xxhash64(*cols), F.lit(b)).cast("int"), F.lit(0)))
     sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # A running total over at most `b` rows: the single window partition is bounded.
     offsets = sizes.select(

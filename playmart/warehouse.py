@@ -55,7 +55,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{table}`")
 
     def create_table(self, table: str, schema: T.StructType | None = None) -> None:
         """Create an empty table; fails if it exists."""
