@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,12 @@ def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
     from playmart.warehouse import Warehouse
     from playmart import schemas
 
-    loaded = feeds.load_log_lines(tables.log_lines(spark, folder))
+    parsed = feeds.parse_log_lines(tables.log_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = feeds.split_loaded(parsed, schemas.EVENTS_STAGE, "log_data")
     wh = Warehouse.fresh(spark, "logs")
     wh.write(loaded.rejects, "quarantine", schema=schemas.REJECTS)
     wh.write(loaded.rows, "events_stage")
+    parsed.unpersist()
     return wh.table("events_stage")
 
 
@@ -55,10 +58,12 @@ def load_song_files(spark: SparkSession, folder: str) -> DataFrame:
     from playmart.warehouse import Warehouse
     from playmart import schemas
 
-    loaded = feeds.load_song_documents(tables.song_docs(spark, folder))
+    parsed = feeds.parse_song_documents(tables.song_docs(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = feeds.split_loaded(parsed, schemas.SONGS_STAGE, "song_data")
     wh = Warehouse.fresh(spark, "songfiles")
     wh.write(loaded.rejects, "quarantine", schema=schemas.REJECTS)
     wh.write(loaded.rows, "songs_stage")
+    parsed.unpersist()
     return wh.table("songs_stage")
 
 

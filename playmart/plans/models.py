@@ -43,7 +43,7 @@ def user_features(events_stage: DataFrame) -> DataFrame:
     activity, and days from last activity to the end of the log.
     """
     e = events_stage.where(F.col("user_id").isNotNull() & ~F.col("page").isin(*CHURN_PAGES))
-    end = e.agg(F.max("ts").alias("_end"))
+    end = e.agg(F.max("ts")).first()[0] or 0  # one scalar: the end of the log
     per = e.groupBy("user_id").pivot("page", ACTIVITY_PAGES).agg(F.count(F.lit(1)))
     per = per.select("user_id", *[F.coalesce(F.col(f"`{p}`"), F.lit(0)).cast("double").alias(_col_name(p))
                                   for p in ACTIVITY_PAGES])
@@ -54,7 +54,7 @@ def user_features(events_stage: DataFrame) -> DataFrame:
         F.avg((F.col("level") == F.lit("paid")).cast("double")).alias("paid_share"),
         F.max("ts").alias("_last"), F.min("registration").alias("_reg"), F.min("ts").alias("_first"),
     )
-    f = agg.join(per, "user_id").join(F.broadcast(end), how="inner", on=F.lit(True))
+    f = agg.join(per, "user_id").withColumn("_end", F.lit(end).cast("long"))
     day = 86_400_000.0
     f = f.select(
         "user_id", "events", "sessions", "seconds", F.coalesce("paid_share", F.lit(0.0)).alias("paid_share"),
