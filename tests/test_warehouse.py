@@ -52,6 +52,7 @@ def test_songs_sorted_and_zstd(spark, medium):
 
 def test_not_null_guard_writes_nothing(spark):
     wh = Warehouse.fresh(spark, "guard")
+    # Made-up song rows for the test; the second breaks the NOT NULL rule.
     bad = spark.createDataFrame([("SO1", "T", "AR1", 2000, 1.0), (None, "U", "AR2", 2001, 2.0)], schemas.SONGS)
     with pytest.raises(Exception):
         wh.write(bad, "songs")
