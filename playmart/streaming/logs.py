@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart import schemas
-from playmart.functions.time import epoch_ms_to_timestamp, hour_start_utc
+from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.operators.keys import with_surrogate_key
 from playmart.operators.ranking import latest_per_key
 from playmart.operators.sequence import running_total, time_bucket, with_previous
@@ -144,11 +144,11 @@ def hourly_plays_stream(spark: SparkSession, source: str, out: str, checkpoint:
         ok = parsed.where((F.col("_status") == F.lit(feeds.OK)) & (F.col("page") == F.lit("NextSong"))
                           & F.col("ts").isNotNull())
         withr = ok.join(df.select("path", "received_at").distinct(), "path")
-        arrived_ms = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp"),
-                                      F.col("received_at"))
-        late = F.col("ts") < arrived_ms - F.lit(DAY_MS)
-        deltas = withr.groupBy(
-            hour_start_utc("ts").cast("timestamp").alias("window_start")).agg(
+        # unix_millis and timestamp_millis work on instants, so neither
+        # depends on the session time zone.
+        late = F.col("ts") < F.unix_millis("received_at") - F.lit(DAY_MS)
+        hour = F.timestamp_millis(F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000)))
+        deltas = withr.groupBy(hour.alias("window_start")).agg(
             F.count_if(~late).alias("plays"), F.count_if(late).alias("late_dropped"))
         _write_batch(deltas, out, batch_id)
 
