@@ -31,12 +31,13 @@ from playmart.session import new_run_dir
 
 MIN_SLICE = 256
 GROUP_SEQUENCES = 1024
+BROADCAST_ROWS = 500_000
 _QUEUED = "part int, source string, place long, doc_id long, doc_tokens long, ids binary"
 _SLICES = "batch long, source string, place long, doc_id long, start long, doc_tokens long, share double, ids binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def _queue(tokenizer: str, end_id: int):
+def _queue(tokenizer: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, sent = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
@@ -46,7 +47,7 @@ def _queue(tokenizer: str, end_id: int):
                 for source, n in zip(sources, counts.tolist()):
                     places.append(sent[source])
                     sent[source] += n
-                own = [x.tobytes() for x in np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])]
+                own = [x.tobytes() for x in np.split(ids.astype(kind), np.cumsum(counts)[:-1])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part] * len(chunk), pa.int32()), pa.array(sources, pa.string()), pa.array(places, pa.int64()), chunk["doc_id"], pa.array(counts), pa.array(own, pa.binary())],
                     names=["part", "source", "place", "doc_id", "doc_tokens", "ids"])
@@ -54,7 +55,7 @@ def _queue(tokenizer: str, end_id: int):
     return run
 
 
-def _cut(groups: int, ends: np.ndarray | None):
+def _cut(groups: int, ends: np.ndarray | None, width: int):
     """Cut each document where a group of its source ends."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +69,7 @@ def _cut(groups: int, ends: np.ndarray | None):
                     g = min(g, groups - 1)
                     until = rate * ((g + 1) / groups if ends is None else ends[g])
                     stop = n if g == groups - 1 else min(n, max(at + 1, int(np.ceil(until)) - place))
-                    rows.append((g, source, place + at, doc_id, at, n, rate, ids[4 * at : 4 * stop]))
+                    rows.append((g, source, place + at, doc_id, at, n, rate, ids[width * at : width * stop]))
                     at = stop
             types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.binary())
             names = ["batch", "source", "place", "doc_id", "start", "doc_tokens", "share", "ids"]
@@ -77,12 +78,12 @@ def _cut(groups: int, ends: np.ndarray | None):
     return run
 
 
-def _fill(length: int, stride: int):
+def _fill(length: int, stride: int, kind: str):
     """Deficit round robin over the queues of one group."""
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("source", "ascending"), ("place", "ascending")])
         group, doc, start, total = (table[c].to_pylist() for c in ("batch", "doc_id", "start", "doc_tokens"))
-        ids = [np.frombuffer(x, "<u4") for x in table["ids"].to_pylist()]
+        ids = [np.frombuffer(x, kind) for x in table["ids"].to_pylist()]
         sources = table["source"].to_pylist()
         head = [i for i in range(len(sources)) if i == 0 or sources[i] != sources[i - 1]]
         tail, left = [*head[1:], len(sources)], np.zeros(len(head))
@@ -129,15 +130,18 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, weigh
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "queued-ids")
+    largest = max(end_id, encoder(tokenizer).tokenizer.get_vocab_size() - 1)
+    kind = "<u2" if largest < 1 << 16 else "<u4"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "text")
-    rows.mapInArrow(_queue(tokenizer, end_id), _QUEUED).write.option("compression", "zstd").parquet(path)
+    rows.mapInArrow(_queue(tokenizer, end_id, kind), _QUEUED).write.option("compression", "zstd").parquet(path)
     queued = spark.read.schema(_QUEUED).parquet(path)
     # Rows: sources of each written partition.
     sizes = queued.groupBy("part", "source").agg(F.sum("doc_tokens").alias("size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     places = sizes.select("part", "source", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
                           F.sum("size").over(Window.partitionBy("source")).cast("double").alias("rate"))
-    total = queued.agg(F.sum("doc_tokens")).first()[0] or 0
+    total, known = sizes.agg(F.sum("size"), F.count("*")).first()
+    total = total or 0
     groups, ends = -(-total // (length * GROUP_SEQUENCES)) or 1, None
     if weights is not None:
         named = F.create_map(*[F.lit(x) for kv in weights.items() for x in kv]) if weights else F.create_map(F.lit(""), F.lit(1.0))
@@ -145,9 +149,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, weigh
         # Sources that run dry at the same time act as one, so their times are rounded up to a grid.
         ends = _group_ends(places.select("source", "size", "rate").distinct(), groups, total)
         places = places.drop("size")
-    placed = queued.join(places, ["part", "source"]).withColumn("place", F.col("place") + F.col("before")).drop("part", "before")
-    slices = placed.mapInArrow(_cut(groups, ends), _SLICES)
-    return slices.groupBy("batch").applyInArrow(_fill(length, 2 * GROUP_SEQUENCES), PIECES)
+    # A broadcast spares the ids a shuffle; with too many sources for one, they take it.
+    placed = queued.join(F.broadcast(places) if known <= BROADCAST_ROWS else places, ["part", "source"]).withColumn("place", F.col("place") + F.col("before")).drop("part", "before")
+    slices = placed.mapInArrow(_cut(groups, ends, int(kind[-1])), _SLICES)
+    return slices.groupBy("batch").applyInArrow(_fill(length, 2 * GROUP_SEQUENCES, kind), PIECES)
 
 
 def _group_ends(sources: DataFrame, groups: int, total: int) -> np.ndarray:
