@@ -25,13 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.llm.joins import if_small
 from playmart.llm.tokens import crc_of_ids, encoder, with_end
 from playmart.llm.words import chunks
 from playmart.session import new_run_dir
 
 MIN_SLICE = 256
 GROUP_SEQUENCES = 1024
-BROADCAST_ROWS = 500_000
 _QUEUED = "part int, source string, place long, doc_id long, doc_tokens long, ids binary"
 _SLICES = "batch long, source string, place long, doc_id long, start long, doc_tokens long, share double, ids binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -140,8 +140,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, weigh
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     places = sizes.select("part", "source", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
                           F.sum("size").over(Window.partitionBy("source")).cast("double").alias("rate"))
-    total, known = sizes.agg(F.sum("size"), F.count("*")).first()
-    total = total or 0
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     groups, ends = -(-total // (length * GROUP_SEQUENCES)) or 1, None
     if weights is not None:
         named = F.create_map(*[F.lit(x) for kv in weights.items() for x in kv]) if weights else F.create_map(F.lit(""), F.lit(1.0))
@@ -149,8 +148,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1024, weigh
         # Sources that run dry at the same time act as one, so their times are rounded up to a grid.
         ends = _group_ends(places.select("source", "size", "rate").distinct(), groups, total)
         places = places.drop("size")
-    # A broadcast spares the ids a shuffle; with too many sources for one, they take it.
-    placed = queued.join(F.broadcast(places) if known <= BROADCAST_ROWS else places, ["part", "source"]).withColumn("place", F.col("place") + F.col("before")).drop("part", "before")
+    placed = queued.join(if_small(places), ["part", "source"]).withColumn("place", F.col("place") + F.col("before")).drop("part", "before")
     slices = placed.mapInArrow(_cut(groups, ends, int(kind[-1])), _SLICES)
     return slices.groupBy("batch").applyInArrow(_fill(length, 2 * GROUP_SEQUENCES, kind), PIECES)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, packing, token_store
+from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, token_store
 from playmart.session import new_run_dir
 from playmart.sources.tables import read_table
 
@@ -30,3 +31,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def mixture_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, each with the sources' common mixture."""
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def cross_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document is like those labelled as good than like the whole corpus."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return language_model.cross_entropy_difference(read_table(spark, folder, "documents"), good)
+
+
+def nearest_vectors_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_vectors.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
