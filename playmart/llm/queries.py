@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, token_store
+from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, support_vectors, token_store, toxicity
+from playmart.llm.joins import if_small
 from playmart.session import new_run_dir
 from playmart.sources.tables import read_table
 
@@ -47,3 +48,27 @@ def cross_entropy_difference(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors_found(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest_vectors.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def _fold(folds: int) -> Column:
+    """A document's part of ``folds``, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    known = read_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    model = support_vectors.fit(docs.join(if_small(known), "doc_id"), support_vectors.style)
+    return _judged(support_vectors.score(docs, model, support_vectors.style), _fold(5) == 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    known = read_table(spark, folder, "labels").where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
+    return _judged(toxicity.toxicity(docs, known), _fold(4) == 2)
