@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, support_vectors, token_store, toxicity
+from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, privacy, support_vectors, token_store, toxicity
 from playmart.llm.joins import if_small
 from playmart.session import new_run_dir
 from playmart.sources.tables import read_table
@@ -72,3 +72,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     known = read_table(spark, folder, "labels").where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
     return _judged(toxicity.toxicity(docs, known), _fold(4) == 2)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document, and the words that disclose it."""
+    found = privacy.sanitise(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = {f"n_{kind}": F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long") for k, kind in enumerate(privacy.KINDS[:4])}
+    return found.select("doc_id", *[c.alias(n) for n, c in count.items()], F.sha2(privacy.spans_text("base"), 256).alias("base_sha256"), privacy.spans_text("spans").alias("spans"))
