@@ -97,10 +97,14 @@ def disclosing_words(found: DataFrame) -> DataFrame:
                         F.explode(F.array_distinct(F.concat(_near_words(F.col("before"), True), _near_words(F.col("after"), False)))).alias("term"))
     # A surrounding counts once for its left and once for its right side, whichever has fewer forms.
     pairs = words.groupBy("entity", "term").agg(F.countDistinct("left").alias("lefts"), F.countDistinct("right").alias("rights"), F.countDistinct("doc_id").alias("together"))
-    pairs = pairs.where(F.least("lefts", "rights") >= SUPPORT).join(held, "entity").select("entity", "term", "together", "documents").checkpoint()
+    # A word shared with other entities' surroundings can't disclose enough, however rare it is elsewhere.
+    total = found.count()
+    around = words.groupBy("term").agg(F.countDistinct("doc_id").alias("around"))
+    pairs = pairs.where(F.least("lefts", "rights") >= SUPPORT).join(held, "entity").join(around, "term").where(
+        F.col("together") / F.col("around") > F.pow(F.col("documents") / F.lit(max(total, 1)), F.lit(1 - DISCLOSED)))
+    pairs = pairs.select("entity", "term", "together", "documents").checkpoint()
     terms = pairs.select("term").distinct()
     holders = found.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term")).join(if_small(terms), "term").checkpoint()
-    total = found.count()
     own = holders.groupBy("term").agg(F.count("*").alias("holders"))
     share = F.log(F.col("together") * total / (F.col("holders") * F.col("documents"))) / F.log(F.lit(total) / F.col("documents"))
     chosen = pairs.join(own, "term").where((F.col("documents") < total) & (share > DISCLOSED)).select("term").distinct()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, privacy, support_vectors, token_store, toxicity
+from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, privacy, repeated_passages, support_vectors, token_store, toxicity
 from playmart.llm.joins import if_small
 from playmart.session import new_run_dir
 from playmart.sources.tables import read_table
@@ -79,3 +79,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = privacy.sanitise(read_table(spark, folder, "documents").select("doc_id", "text"))
     count = {f"n_{kind}": F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long") for k, kind in enumerate(privacy.KINDS[:4])}
     return found.select("doc_id", *[c.alias(n) for n, c in count.items()], F.sha2(privacy.spans_text("base"), 256).alias("base_sha256"), privacy.spans_text("spans").alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of fifty words that an earlier one holds."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

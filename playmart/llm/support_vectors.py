@@ -141,9 +141,10 @@ def fit(labelled: DataFrame, featurize: Featurize, sample: int = SAMPLE) -> Mode
     return model
 
 
-def score(docs: DataFrame, model: Model, featurize: Featurize) -> DataFrame:
-    """``docs`` (text and other columns) with ``score``, the probability of label 1, in place of the text."""
-    shared, names = docs.sparkSession.sparkContext.broadcast(model), [c for c in docs.columns if c not in ("text", "score")]
+def score(docs: DataFrame, model: Model, featurize: Featurize, keep_text: bool = False) -> DataFrame:
+    """``docs`` (text and other columns) with ``score``, the probability of label 1, in place of the text or beside it."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = [c for c in docs.columns if c != "score" and (keep_text or c != "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,4 +152,4 @@ def score(docs: DataFrame, model: Model, featurize: Featurize) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(chunk[c] for c in names), pa.array(shared.value.score(featurize(chunk["text"])))], names=[*names, "score"])
 
     schema = docs.select(names).withColumn("score", F.lit(0.0).cast("double")).schema
-    return docs.select(*names, "text").mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(run, schema)

@@ -141,8 +141,8 @@ def _reader(prices):
     return read
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` (text and other columns) with ``score``, the probability of being toxic, in place of the text.
+def toxicity(docs: DataFrame, labelled: DataFrame, keep_text: bool = False) -> DataFrame:
+    """``docs`` (text and other columns) with ``score``, the probability of being toxic, in place of the text or beside it.
 
     ``labelled`` (doc_id, label) marks toxic documents (1) and others (0) of
     ``docs`` to learn from. Empty and null texts are scored as texts without words.
@@ -151,4 +151,4 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     prices = docs.sparkSession.sparkContext.broadcast(letter_prices(added(texts.select("text").mapInArrow(count_letters, SLICED), 28**4)))
     marks = labelled.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
     model: Model = fit(texts.join(if_small(marks), "doc_id"), features(prices))
-    return score(docs, model, features(prices))
+    return score(docs, model, features(prices), keep_text)
