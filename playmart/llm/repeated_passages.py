@@ -10,8 +10,8 @@ a smaller id.
    confirmed, and joined to passages of the first document that holds them.
 3. Documents are dealt out to shards. Each shard compiles an Aho-Corasick
    automaton of the chosen phrases in the passages that its documents may
-   hold, and streams its documents through it. Every occurrence is then
-   followed to both sides, word by word, as far as text and passage agree.
+   hold, and streams its documents through it. The windows around every
+   occurrence are then compared with those of the passages.
 
 A passage that stands in very many documents is sent once to each shard, so
 no task gets more than its share of them. Words are runs of characters other
@@ -21,7 +21,6 @@ than ASCII white space.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -98,44 +97,50 @@ def _passages(window: int):
 
 
 class Passages:
-    """An automaton of the phrases of some passages."""
+    """An automaton of the phrases of some passages, and the passages' windows."""
 
     def __init__(self, passages: list[tuple[int, str]], window: int) -> None:
-        self.window, self.first, self.codes = window, [f for f, _ in passages], []
-        places: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for n, (_, text) in enumerate(passages):
-            array, words = pa.array([text]), text.split(" ")
-            own = split_words(array, SPACED)
-            self.codes.append(own.code)
-            code, at, _ = ngrams(own, PHRASE)
-            for i in at[np.isin(code, chosen_phrases(array, window)[0])].tolist():
-                places[f" {' '.join(words[i : i + PHRASE])} "].append((n, i))
-        self.automaton = ahocorasick.Automaton()
-        for phrase, at in places.items():
-            self.automaton.add_word(phrase, at)
-        if places:
+        self.window, self.automaton = window, ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        code, first = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        batch = pa.RecordBatch.from_arrays([pa.array([f for f, _ in passages], pa.int64()), pa.array([text for _, text in passages], pa.string())], names=["first", "text"])
+        for chunk in chunks(batch):
+            words = split_words(chunk["text"], SPACED)
+            own, _, row = ngrams(words, window)
+            code.append(own)
+            first.append(np.asarray(chunk["first"])[row])
+            phrase, at, _ = ngrams(words, PHRASE)
+            known, one = np.unique(phrase, return_index=True)
+            raw, at = words.data.tobytes(), at[one[np.isin(known, chosen_phrases(chunk["text"], window)[0])]]
+            for x, y in zip(words.start[at].tolist(), words.end[at + PHRASE - 1].tolist()):
+                self.automaton.add_word(f" {raw[x:y].decode()} ")
+        if len(self.automaton):
             self.automaton.make_automaton()
+        code, first = np.concatenate(code), np.concatenate(first)
+        order = np.lexsort((first, code))
+        self.code, self.first = code[order], first[order]
 
     def covered(self, doc_id: int, words: list[str]) -> np.ndarray:
         """Which words lie in a window that an earlier document holds."""
-        out = np.zeros(len(words), bool)
-        if not len(self.automaton) or len(words) < self.window:
-            return out
+        count = len(words) - self.window + 1
+        if not len(self.automaton) or count < 1:
+            return np.zeros(len(words), bool)
         text = f" {' '.join(words)} "
-        stops = np.cumsum([len(w) + 1 for w in words])  # where the blank after each word stands
-        hits = [(stop, at) for stop, at in self.automaton.iter(text)]
-        last = np.searchsorted(stops, [stop for stop, _ in hits]).tolist()
-        shifts = {(n, i - PHRASE + 1 - j) for i, (_, at) in zip(last, hits) for n, j in at if self.first[n] < doc_id}
-        code = split_words(pa.array([text]), SPACED).code if shifts else None
-        for n, shift in shifts:
-            other = self.codes[n]
-            a, b = max(shift, 0), min(shift + len(other), len(words))
-            same = np.concatenate(([0], code[a:b] == other[a - shift : b - shift], [0])).astype(np.int8)
-            edges = np.flatnonzero(np.diff(same))
-            for x, y in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                if y - x >= self.window:
-                    out[a + x : a + y] = True
-        return out
+        stops = [stop for stop, _ in self.automaton.iter(text)]
+        if not stops:
+            return np.zeros(len(words), bool)
+        # Only windows around an occurrence can be in a passage.
+        start = np.searchsorted(np.cumsum([len(w) + 1 for w in words]), stops) - PHRASE + 1
+        near = np.flatnonzero(_marked(np.maximum(start + PHRASE - self.window, 0), np.minimum(start + 1, count), count))
+        code = ngrams(split_words(pa.array([text]), SPACED), self.window)[0][near]
+        at = np.minimum(np.searchsorted(self.code, code), len(self.code) - 1)
+        found = near[(self.code[at] == code) & (self.first[at] < doc_id)]
+        return _marked(found, found + self.window, len(words))
+
+
+def _marked(start: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie between a start and its stop."""
+    edges = np.bincount(start, minlength=size + 1)[: size + 1] - np.bincount(np.maximum(start, stop), minlength=size + 1)[: size + 1]
+    return np.cumsum(edges)[:size] > 0
 
 
 def _remove(window: int):
