@@ -1,0 +1,191 @@
+"""Each operator against a plain version of it, on small made-up rows."""
+
+import os
+import random
+import re
+import zlib
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from playmart.llm import (decontamination, graph, language_model, near_duplicates, nearest_vectors, packing, privacy,
+                          repeated_passages, support_vectors, token_store, tokens, toxicity)
+
+WORDS = "red green blue stone river cloud light music paper house garden window silver copper".split()
+DOCS = "doc_id long, source string, text string, n_words string, score string"
+
+
+def prose(seed, count):
+    r = random.Random(seed)
+    return [r.choice(WORDS) + r.choice(["", "", "s", "er", "ly"]) for _ in range(count)]
+
+
+@pytest.fixture(scope="module")
+def texts():
+    """Copies, near copies, shared passages, nulls, empty and long texts."""
+    base, passage = prose(1, 200), prose(2, 60)
+    out = [None, "", "  \n ", "one", "Two words", " ".join(base), " ".join(base), " ".join(base[:150] + ["changed"] + base[151:])]
+    out += [" ".join(prose(10 + k, 80) + passage + prose(30 + k, 20)) for k in range(6)]
+    return [*out, " ".join(prose(99, 20000)), "x" * 50000, "é日本 " * 40]
+
+
+@pytest.fixture(scope="module")
+def docs(spark, texts):
+    return spark.createDataFrame([(i, ["a", "b", None][i % 3], t, "own", "own") for i, t in enumerate(texts)], DOCS).repartition(3)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], DOCS)
+
+
+def tokenizer(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def expected_ids(texts, name, end):
+    from tokenizers import Tokenizer
+    return [e.ids + [end] for e in Tokenizer.from_file(tokenizer(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_give_the_ids_of_whole_texts(name):
+    r = random.Random(4)
+    odd = ["".join(r.choice(["a", "B", "'s", " ", "  ", "\n", "é", "́", "7", "#", " ", "<|endoftext|>", "\x1f", "ς"]) for _ in range(25)) for _ in range(500)]
+    ids, counts = tokens.TextEncoder(tokenizer(name)).encode(pa.array([None, "", *odd]))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [x[:-1] for x in expected_ids([None, "", *odd], name, 0)]
+
+
+@pytest.mark.parametrize("unit", ["bit", "byte"])
+def test_token_store_round_trip(spark, docs, texts, empty, tmp_path, unit):
+    token_store.write_tokens(docs, str(tmp_path / "t"), tokenizer("word_bpe_49k.json"), 2, unit)
+    rows = token_store.read_tokens(spark, str(tmp_path / "t")).orderBy("doc_id").collect()
+    want = expected_ids(texts, "word_bpe_49k.json", 2)
+    assert [r.ids for r in rows] == want
+    assert [r.start for r in rows] == [sum(map(len, want[:i])) for i in range(len(want))]
+    token_store.write_tokens(empty, str(tmp_path / "none"), tokenizer("word_bpe_49k.json"), 2, unit)
+    assert token_store.read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("weights", [None, {"a": 3.0, "b": 1.0}])
+def test_packing_places_each_id_once(docs, texts, empty, weights, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_SEQUENCES", 4)
+    rows = packing.pack(docs, tokenizer("byte_bpe_50k.json"), 0, 1024, weights).collect()
+    for i, ids in enumerate(expected_ids(texts, "byte_bpe_50k.json", 0)):
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        assert [r.start for r in own] == [sum(r.length for r in own[:k]) for k in range(len(own))]
+        assert sum(r.length for r in own) == len(ids) == own[0].doc_tokens
+        assert all(zlib.crc32(np.array(ids[r.start : r.start + r.length], "<u4")) == r.ids_crc32 for r in own)
+    for s in {r.sequence_id for r in rows}:
+        own = sorted((r for r in rows if r.sequence_id == s), key=lambda r: r.offset)
+        assert [r.offset for r in own] == [sum(r.length for r in own[:k]) for k in range(len(own))]
+        assert sum(r.length for r in own) <= 1024
+    assert packing.pack(empty, tokenizer("byte_bpe_50k.json"), 0).count() == 0
+
+
+def test_near_duplicates_are_those_of_all_pairs(docs, texts, empty):
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= 80 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group] if group[j] < group[i] else [group[i] if g == group[j] else g for g in group]
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [(got[i].n_shingles, got[i].component_id, got[i].kept) for i in range(len(texts))] == [(len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
+    assert near_duplicates.near_duplicates(empty).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
+    assert {(r.node, r.component) for r in graph.components(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
+
+
+def test_repeated_passages_are_those_of_all_windows(docs, texts, empty):
+    first, got = {}, {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    for i, t in enumerate(texts):
+        w = (t or "").split()
+        gone = [False] * len(w)
+        for k in range(len(w) - 49):
+            if first.setdefault(tuple(w[k : k + 50]), i) < i:
+                gone[k : k + 50] = [True] * 50
+        assert (got[i].n_words, got[i].n_removed, got[i].text) == (len(w), sum(gone), " ".join(x for x, g in zip(w, gone) if not g))
+    assert repeated_passages.remove_repeated_passages(empty).count() == 0
+
+
+def test_benchmark_words_are_those_of_all_windows(spark, docs, texts, empty):
+    items = [(1, texts[5][40:300].upper()), (2, "two words"), (3, None), (None, texts[9][500:700]), (3, "...")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    words = [re.findall(r"[a-z0-9\x80-\U0010ffff]+", (t or "").lower()) for t in texts]
+    got = {r.doc_id: r for r in decontamination.find_benchmark(docs, bench).collect()}
+    for i, w in enumerate(words):
+        hit, found = set(), set()
+        for item, t in items:
+            p = re.findall(r"[a-z0-9]+", (t or "").lower())
+            for a in range(max(len(p) - 9, 1)) if p else ():
+                for k in range(len(w)):
+                    if w[k : k + len(p[a : a + 10])] == p[a : a + 10]:
+                        hit |= set(range(k, k + len(p[a : a + 10])))
+                        found.add("null" if item is None else str(item))
+        assert (got[i].n_words, got[i].hit_words, got[i].item_ids) == (len(w), sorted(hit), sorted(found))
+    assert decontamination.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
+    assert decontamination.contamination(empty, bench).count() == 0
+
+
+def test_nearest_vectors(spark):
+    r = np.random.default_rng(0)
+    rows = [(i, r.normal(size=8).round(3).tolist()) for i in range(600)] + [(600 + i, [1.0] * 8) for i in range(30)]
+    odd = [(900, None), (950, [0.0] * 8), (951, [1.0, None] + [0.0] * 6), (952, [float("nan")] * 8), (953, [1.0]), (None, [1.0] * 8)]
+    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    got, hits = nearest_vectors.nearest(frame, F.col("vec_id") % 50 == 0).collect(), 0
+    m = np.array([v for _, v in rows])
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    for q in range(0, 630, 50):
+        own = sorted((x for x in got if x.query_id == q), key=lambda x: x["rank"])
+        assert [x["rank"] for x in own] == [1, 2, 3, 4, 5]
+        assert np.allclose([x.score for x in own], [m[x.vec_id] @ m[q] for x in own])
+        hits += len({x.vec_id for x in own} & set([i for i in np.lexsort((np.arange(630), -(m @ m[q]).round(12))) if i != q][:5]))
+    assert hits >= 0.8 * 5 * 13
+    assert nearest_vectors.nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_language_model_prefers_target_text(spark, docs, texts, empty):
+    got = {r.doc_id: r for r in language_model.cross_entropy_difference(docs, spark.createDataFrame([(8,), (9,), (None,)], "doc_id long")).collect()}
+    assert [got[i].n_tokens for i in range(len(texts))] == [len((t or "").split()) + 1 for t in texts]
+    assert got[10].score < got[16].score
+    assert language_model.cross_entropy_difference(empty, docs.select("doc_id")).count() == 0
+
+
+def test_classifiers_find_held_out_rows(spark):
+    """Made-up insults, a third of them disguised, mark the toxic texts."""
+    r, rows = random.Random(5), []
+    for i in range(900):
+        bad = i % 3 == 0
+        word = r.choice(["moron", "m0r0n", "m o r o n", "mooooron"]) if bad and i % 9 == 0 else "moron"
+        rows.append((i, " ".join(prose(i, 40) + [word] * bad + prose(-i, 10)), int(bad)))
+    rows += [(900, None, None), (901, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = toxicity.toxicity(frame.select("doc_id", "text"), frame.where("doc_id % 4 != 0").select("doc_id", "label"))
+    got = {x.doc_id: x.score for x in scored.collect()}
+    assert len(got) == 902 and all(0 <= s <= 1 for s in got.values())
+    right = [(got[i] >= 0.5) == bool(y) for i, _, y in rows[:900] if i % 4 == 0]
+    assert sum(right) >= 0.95 * len(right)
+    model = support_vectors.fit(frame.limit(0), support_vectors.style)
+    assert model.score(support_vectors.style(pa.array(["a text", None]))).tolist() == [0.5, 0.5]
+
+
+def test_personal_data_and_disclosing_words(spark, empty):
+    """Made-up people and numbers."""
+    rows = [(i, f"{' '.join(prose(i, 9))} Zebulon zeb@mail.example.com {' '.join(prose(i + 50, 9))}") for i in range(6)]
+    rows += [(10 + i, " ".join(prose(i + 500, 30))) for i in range(60)]
+    rows += [(100, "Ask Zebulon now"), (101, None), (102, "card 4111 1111-1111 1111, ip 1.2.3.4 or 1.2.3.400, +1 (017) 555-7713"), (103, "1" * 30000)]
+    got = {r.doc_id: r for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100].text == "Ask [term] now"
+    assert "[term] [email]" in got[0].text and got[101].text == "" and got[103].text == "1" * 30000
+    assert got[102].text == "card [card], ip [ip] or 1.2.3.400, [phone]"
+    assert all(got[10 + i].text == rows[6 + i][1] for i in range(60))
+    assert privacy.sanitise(empty).count() == 0
