@@ -9,9 +9,9 @@ kept in a quarantine frame with a reason, never silently dropped or nulled.
 
 Parsing runs in the JVM (``try_parse_json`` and ``variant_get``).  Spark's
 JSON parsers keep the first object of ``{...}{...}`` or ``{...} junk`` and
-ignore the rest, so a record's text ``X`` is parsed as the array ``[X,X]``:
-that array has exactly two elements only when ``X`` is a single JSON value,
-and ``X`` must start with ``{`` to be an object.
+ignore the rest, so a record's text ``X`` must parse both as ``[X]`` and as
+``{"a":X}``: a stray bracket or brace in ``X`` that closes one of them early
+breaks the other, and ``X`` must start with ``{`` to be an object.
 """
 
 from __future__ import annotations
@@ -60,13 +60,14 @@ def parse_json_records(
     paths: Sequence[str],
     keep: Sequence[str] = (),
     empty_is_null: Sequence[str] = (),
+    skip_blank: bool = True,
 ) -> DataFrame:
     """Parse one JSON object per row of ``df[text_col]`` into ``schema``.
 
     The i-th path fills the i-th column.  Returns the typed columns, the
     ``keep`` columns and ``_status``: ``ok``, ``not_json``, ``bad_value`` or
     ``blank`` (text of only white space, which is neither loaded nor
-    rejected).  Missing keys and JSON null give NULL; extra keys are ignored.
+    rejected, unless ``skip_blank`` is false: then it is ``not_json``).  Missing keys and JSON null give NULL; extra keys are ignored.
     Columns in ``empty_is_null`` read the empty string ``""`` as NULL.
     """
     if len(paths) != len(schema.fields):
@@ -81,18 +82,16 @@ def parse_json_records(
     barrier = F.spark_partition_id().alias("_part")
     step1 = df.select(
         *keep_cols,
-        (text.isNull() | (trim_ws(text) == F.lit(""))).alias("_blank"),
-        trim_ws(text).startswith(F.lit("{")).alias("_brace"),
-        F.try_variant_get(
-            F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), text, F.lit("]"))),
-            "$", "array<variant>",
-        ).alias("_pairs"),
+        (F.lit(skip_blank) & (text.isNull() | (trim_ws(text) == F.lit("")))).alias("_blank"),
+        (trim_ws(text).startswith(F.lit("{"))
+         & F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()).alias("_closed"),
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>").alias("_list"),
         barrier,
     )
     step2 = step1.where(F.col("_part") >= 0).select(
         *keep_cols, "_blank",
-        F.coalesce(F.col("_brace") & (F.array_size("_pairs") == F.lit(2)), F.lit(False)).alias("_one"),
-        F.element_at("_pairs", 1).alias("_obj"),
+        F.coalesce(F.col("_closed") & (F.array_size("_list") == F.lit(1)), F.lit(False)).alias("_one"),
+        F.get("_list", F.lit(0)).alias("_obj"),
         barrier,
     )
     names = [f"_r{i}" for i in range(len(paths))]
@@ -162,7 +161,7 @@ def load_log_lines(lines: DataFrame) -> Loaded:
 def parse_song_documents(docs: DataFrame) -> DataFrame:
     """Parse song files ``(path, body)`` by key name into ``songs_stage`` columns plus status."""
     paths = [key_path(c) for c in schemas.SONGS_STAGE.fieldNames()]
-    return parse_json_records(docs, "body", schemas.SONGS_STAGE, paths, keep=("path",))
+    return parse_json_records(docs, "body", schemas.SONGS_STAGE, paths, keep=("path",), skip_blank=False)
 
 
 def load_song_documents(docs: DataFrame) -> Loaded:

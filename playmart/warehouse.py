@@ -91,7 +91,9 @@ class Warehouse:
     ) -> None:
         """Write ``df`` into ``table`` by column name, creating the table if needed.
 
-        ``mode`` is ``overwrite`` (replace the rows) or ``append``.
+        ``mode`` is ``overwrite`` (replace the rows) or ``append``. A refused or
+        failed overwrite leaves the old rows as they are, and ``df`` may read
+        the table that it replaces.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be overwrite or append, not {mode!r}")
@@ -104,7 +106,21 @@ class Warehouse:
         if table in SORT_KEYS:
             keys = SORT_KEYS[table]
             out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        out.write.insertInto(self.name(table), overwrite=(mode == "overwrite"))
+        if mode == "append":
+            out.write.insertInto(self.name(table))
+            return
+        # The new rows take the table's place only once all of them are written.
+        mark = uuid.uuid4().hex[:10]
+        new, old = f"{table}_new_{mark}", f"{table}_old_{mark}"
+        self.create_table(new, schema)
+        try:
+            out.write.insertInto(self.name(new))
+        except Exception:
+            self.drop_tables([new])
+            raise
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(old)}")
+        self.spark.sql(f"ALTER TABLE {self.name(new)} RENAME TO {self.name(table)}")
+        self.drop_tables([old])
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """One row per table: (table_name, row_count)."""

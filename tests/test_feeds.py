@@ -51,7 +51,7 @@ def test_song_documents_by_name(spark):
     assert set(rows) == {"SO1", "SO3"}
     assert rows["SO1"]["year"] == 1972 and rows["SO1"]["title"] == "T" and rows["SO1"]["duration"] == 1.5
     assert rows["SO3"]["title"] is None and rows["SO3"]["num_songs"] == 1
-    assert [(r["path"], r["reason"]) for r in loaded.rejects.collect()] == [("b.json", "bad_value")]
+    assert [(r["path"], r["reason"]) for r in loaded.rejects.collect()] == [("b.json", "bad_value"), ("c.json", "not_json")]
 
 
 def test_json_by_paths(spark):
@@ -98,3 +98,17 @@ def test_round_trip_of_delivered_lines(spark, small, tmp_path):
     want = sorted((p, n, t) for p, rows in by_path.items() for n, t in rows)
     assert sorted(tuple(r) for r in read.collect()) == want
     assert set(feeds.load_log_lines(read).rows.schema.fieldNames()) == set(schemas.EVENTS_STAGE.fieldNames())
+
+
+def test_text_after_the_object_rejects_it(spark):
+    texts = ['{"a":"1"}', '{"a":"1"},{"a":"2"}] junk', '{"a":"1"}] junk', '{"a":"1"}} junk', '{"a":"1"}{"a":"2"}', '{"a":["]"]}']
+    df = spark.createDataFrame([("p", i, t) for i, t in enumerate(texts)], "path string, line_no int, line string")
+    loaded = feeds.load_json_by_name(df, "line", T.StructType([T.StructField("a", T.StringType())]))
+    assert sorted(r["line_no"] for r in loaded.rejects.collect()) == [1, 2, 3, 4]
+
+
+def test_empty_song_file_is_rejected(spark):
+    docs = spark.createDataFrame([("a.json", ""), ("b.json", " \n"), ("c.json", None)], "path string, body string")
+    loaded = feeds.load_song_documents(docs)
+    assert not loaded.rows.count()
+    assert {(r["path"], r["reason"]) for r in loaded.rejects.collect()} == {(f"{x}.json", "not_json") for x in "abc"}

@@ -78,3 +78,14 @@ def test_run_etl_is_repeatable(spark, small):
     b = {r[0]: r[1] for r in jobs.run_etl_job(wh, lines, docs).collect()}
     assert a == b and set(a) == set(schemas.TABLES)
     assert a["events_stage"] > 0 and a["songplays"] > 0
+
+
+def test_refused_overwrite_keeps_the_old_rows(spark):
+    wh = Warehouse.fresh(spark, "kept")
+    cols = "user_id int, first_name string, last_name string, gender string, level string"
+    wh.write(spark.createDataFrame([(1, "A", "B", "F", "free")], cols), "users")
+    with pytest.raises(Exception, match="NOT NULL"):
+        wh.write(spark.createDataFrame([(2, "C", "D", "M", "paid"), (None, "E", "F", "M", "paid")], cols), "users")
+    assert [r["user_id"] for r in wh.table("users").collect()] == [1]
+    wh.write(wh.table("users").selectExpr("user_id + 1 AS user_id", "first_name", "last_name", "gender", "level"), "users")
+    assert [r["user_id"] for r in wh.table("users").collect()] == [2]
