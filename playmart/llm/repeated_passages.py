@@ -36,6 +36,8 @@ from playmart.session import checkpoint_root
 PHRASE = 8
 #: Phrases of all documents together that may travel to every task.
 BROADCAST_PHRASES = 4_000_000
+#: Document text that one automaton serves. A passage goes once to each shard that needs it, so small shards mean many copies.
+SHARD_BYTES = 8 << 20
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CLEAN = "doc_id long, n_words long, n_removed long, text string"
 
@@ -187,13 +189,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     starts = firsts.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first.at").alias("starts"))
     passages = texts.join(starts, "doc_id").mapInArrow(_passages(window), "doc_id long, text string, phrases array<long>").checkpoint()
 
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // SHARD_BYTES)
+    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
     wanted = found.select("phrase", shard.alias("shard")).distinct()
     sent = passages.withColumn("passage", F.xxhash64("doc_id", "text"))
     routes = sent.select("passage", F.explode("phrases").alias("phrase")).join(wanted, "phrase").select("passage", "shard").distinct()
     sent = sent.join(routes, "passage").select("shard", F.lit(False).alias("is_text"), "doc_id", "text")
     dealt = suspects.select(shard.alias("shard"), F.lit(True).alias("is_text"), "doc_id", "text").unionByName(sent)
-    cut = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "is_text").mapInArrow(_remove(window), _CLEAN)
+    cut = dealt.repartition(tasks, "shard").sortWithinPartitions("shard", "is_text").mapInArrow(_remove(window), _CLEAN)
     rest = texts.join(own.select("doc_id"), "doc_id", "left_anti").select(F.lit(0).cast("long").alias("shard"), F.lit(True).alias("is_text"), "doc_id", "text")
     return cut.unionByName(rest.mapInArrow(_remove(window), _CLEAN))
