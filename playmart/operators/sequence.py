@@ -22,6 +22,11 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _never_null(bucket: Column) -> Column:
+    """The bucket, with the lowest one for NULL: a join on it then adds no filter, so both its sides can share one shuffle."""
+    return F.coalesce(bucket.cast("long"), F.lit(-(1 << 63)))
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,18 +43,15 @@ def with_previous(
     of ``order`` are taken in an unspecified order.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    b = df.withColumn("_b", bucket)
     w = Window.partitionBy(*keys, "_b").orderBy(*_cols(order))
-    within = b.select(
+    within = df.withColumn("_b", _never_null(bucket)).select(
         "*",
         *[F.lag(c).over(w).alias(f"_in_{c}") for c in carry],
         (F.row_number().over(w) == 1).alias("_first"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_ends"),
     )
-    # Last row of every (key, bucket), then the previous bucket's last row.
-    last = b.groupBy(*keys, "_b").agg(
-        F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                       *[F.col(c).alias(c) for c in carry])).alias("_last")
-    )
+    # Last row of every (key, bucket), from the rows as shuffled above, then the previous bucket's last row.
+    last = within.where("_ends").select(*keys, "_b", F.struct(*carry).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_b")
     boundary = last.select(*keys, "_b", F.lag("_last").over(wb).alias("_before"))
     out = within.join(boundary, [*keys, "_b"], "left")

@@ -19,6 +19,8 @@ from playmart.operators.sequence import time_bucket, with_previous
 from playmart.plans.star import build_users_latest, events_stage_of
 from playmart.sources import tables
 from playmart.sources.staging import STAGED_EVENTS_SQL, play_events
+from playmart.streaming.logs import gap_sessions
+from playmart.warehouse import Warehouse
 
 CANCELLED = "Cancellation Confirmation"
 
@@ -142,6 +144,12 @@ def song_transitions_from(events_stage: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def session_gap_summary_from(events_stage: DataFrame) -> DataFrame:
+    """Each listener's sessions by gaps of more than 30 minutes, whatever the app's session ids say."""
+    plays = play_events(events_stage).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    return gap_sessions(plays).withColumn("span_ms", F.col("session_end") - F.col("session_start"))
+
+
 def upsert_known_users_from(known: DataFrame, latest: DataFrame) -> DataFrame:
     """Merge latest user details into an existing user dimension.
 
@@ -195,17 +203,24 @@ def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return song_transitions_from(events_stage_of(spark, folder))
 
 
-def upsert_known_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge into the known user dimension and write the result in its place."""
-    from playmart.warehouse import Warehouse
+def session_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return session_gap_summary_from(events_stage_of(spark, folder))
 
-    merged = upsert_known_users_from(tables.known_users(spark, folder),
-                                     build_users_latest(events_stage_of(spark, folder)))
-    wh = Warehouse.fresh(spark, "users")
-    wh.write(merged, "known_users", schema=merged.schema)
+
+def merge_known_users(wh: Warehouse, latest: DataFrame) -> DataFrame:
+    """Merge latest user details into the warehouse's ``known_users``, replacing the table by the result."""
+    known = wh.table("known_users")
+    wh.write(upsert_known_users_from(known, latest), "known_users", schema=known.schema)
     return wh.table("known_users")
 
 
+def upsert_known_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered user dimension into a warehouse and merge the log's users into it."""
+    wh = Warehouse.fresh(spark, "users")
+    wh.write(tables.known_users(spark, folder), "known_users")
+    return merge_known_users(wh, build_users_latest(events_stage_of(spark, folder)))
+
+
 # ------------------------------------------------- DuckDB SQL of the same
 
 _EVENTS = "WITH " + STAGED_EVENTS_SQL + "\n"
@@ -247,7 +262,13 @@ USERS_LEVEL_HISTORY_SQL = _EVENTS + """, t AS (
 s AS (SELECT user_id, ts, level, lead(ts) OVER (PARTITION BY user_id ORDER BY ts, item_in_session, level) AS nxt
   FROM t WHERE prev IS NULL OR prev <> level)
 SELECT user_id, level, ts AS valid_from, nxt AS valid_to, nxt IS NULL AS is_current FROM s"""
-SONG_TRANSITIONS_SQL = _EVENTS + """, p AS (SELECT DISTINCT * FROM events_stage WHERE page = 'NextSong'
+SESSION_GAP_SUMMARY_SQL = _EVENTS + """, p AS (SELECT user_id, ts,
+    CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS first
+  FROM events_stage WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT user_id, ts, sum(first) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS n FROM p)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS plays, max(ts) - min(ts) AS span_ms
+FROM s GROUP BY user_id, n"""
+SONG_TRANSITIONS_SQL =_EVENTS + """, p AS (SELECT DISTINCT * FROM events_stage WHERE page = 'NextSong'
   AND user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL),
 q AS (SELECT artist, song,
   lag(artist) OVER w AS pa, lag(song) OVER w AS ps FROM p

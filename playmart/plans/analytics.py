@@ -165,6 +165,12 @@ def song_daily_plays_from(songplays: DataFrame) -> DataFrame:
                     ["song_id", "play_date"], "plays")
 
 
+def artist_daily_plays_from(songplays: DataFrame) -> DataFrame:
+    a = songplays.where(F.col("artist_id").isNotNull() & F.col("start_time").isNotNull())
+    return count_by(a.select("artist_id", F.to_date("start_time").alias("play_date")),
+                    ["artist_id", "play_date"], "plays")
+
+
 def top_songs_per_day_from(songplays: DataFrame, k: int = 3) -> DataFrame:
     counts = song_daily_plays_from(songplays)
     return top_k_per_group(counts, "play_date", "plays", "song_id", k).select(
@@ -270,7 +276,9 @@ SESSION_LENGTH_HISTOGRAM_SQL = _FACT + """SELECT n AS plays_in_session, count(*)
   SELECT session_id, count(*) AS n FROM songplay_rows GROUP BY 1) GROUP BY 1"""
 SONG_DAILY_PLAYS_SQL = _FACT + """SELECT song_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays
 FROM songplay_rows WHERE song_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2"""
-TOP_SONGS_PER_DAY_SQL = _FACT + """SELECT play_date, CAST(rank AS INTEGER) AS rank, song_id, plays FROM (
+ARTIST_DAILY_PLAYS_SQL = _FACT + """SELECT artist_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays
+FROM songplay_rows WHERE artist_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2"""
+TOP_SONGS_PER_DAY_SQL =_FACT + """SELECT play_date, CAST(rank AS INTEGER) AS rank, song_id, plays FROM (
   SELECT *, row_number() OVER (PARTITION BY play_date ORDER BY plays DESC, song_id ASC) AS rank FROM (
     SELECT song_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays FROM songplay_rows
     WHERE song_id IS NOT NULL AND start_time IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 3"""
@@ -371,6 +379,10 @@ def song_daily_plays(spark: SparkSession, folder: str) -> DataFrame:
     return song_daily_plays_from(fact_rows_of(spark, folder))
 
 
+def artist_daily_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return artist_daily_plays_from(fact_rows_of(spark, folder))
+
+
 def top_songs_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return top_songs_per_day_from(fact_rows_of(spark, folder))
 

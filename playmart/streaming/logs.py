@@ -98,7 +98,11 @@ def stage_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str
 
 
 def staged_events(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/events_stage", schemas.EVENTS_STAGE)
+    """Rows of the files that the ledger holds; it is written last, so a stopped batch shows none of its rows."""
+    ids = _committed_batches(spark, f"{out}/ledger")
+    if not ids:
+        return spark.createDataFrame([], schemas.EVENTS_STAGE)
+    return spark.read.schema(schemas.EVENTS_STAGE).parquet(*[_batch_dir(f"{out}/events_stage", i) for i in ids])
 
 
 def ledger(spark: SparkSession, out: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from playmart.operators import overlap
 from playmart.operators.checks import column_profile, duplicate_keys, width_report
 from playmart.operators.keys import with_surrogate_key
 from playmart.operators.pagerank import pagerank
@@ -64,6 +65,20 @@ def test_gap_sessions_match_brute_force(spark):
     assert got[(3, 0)] == (1_800_000, 2) and got[(3, 3_600_001)] == (3_600_001, 1)
 
 
+def test_most_shared_matches_brute_force(spark):
+    """Several small blocks, and one member who has every item."""
+    rnd = random.Random(2)
+    has = {(f"i{rnd.randint(0, 19):02}", rnd.randint(1, 15)) for _ in range(90)} | {(f"i{i:02}", 0) for i in range(20)}
+    rows = [*has, *list(has)[:10], ("alone", 99), (None, 1), ("i00", None)]
+    got = {(r["item"], r["rank"]): (r["other"], r["shared"]) for r in overlap.most_shared(
+        spark.createDataFrame(rows, "item string, member int"), "item", "member", 3, size=8).collect()}
+    want = {}
+    for a in {i for i, _ in has}:
+        shared = sorted((-len({m for i, m in has if i == a} & {m for i, m in has if i == b}), b) for b in {i for i, _ in has} - {a})
+        want |= {(a, k + 1): (b, -n) for k, (n, b) in enumerate(shared[:3])}
+    assert got == want
+
+
 def test_surrogate_key_dense(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
     ids = [r["k"] for r in with_surrogate_key(df, "k", ["a", "b"], start=5, buckets=7).collect()]

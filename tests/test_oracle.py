@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from playmart.plans import activity, analytics, audits, catalog, star
+from playmart.plans import activity, analytics, audits, catalog, graph, star
 
 TABLES = ["listen_events", "song_catalog", "log_lines", "song_docs", "known_users"]
 
@@ -56,6 +56,9 @@ CASES = [
     (activity.weekly_level_changes, activity.WEEKLY_LEVEL_CHANGES_SQL),
     (activity.users_level_history, activity.USERS_LEVEL_HISTORY_SQL),
     (activity.song_transitions, activity.SONG_TRANSITIONS_SQL),
+    (activity.session_gap_summary, activity.SESSION_GAP_SUMMARY_SQL),
+    (analytics.artist_daily_plays, analytics.ARTIST_DAILY_PLAYS_SQL),
+    (graph.related_artists, graph.RELATED_ARTISTS_SQL),
     (catalog.songs_by_year, catalog.SONGS_BY_YEAR_SQL),
     (catalog.artist_catalog_stats, catalog.ARTIST_CATALOG_STATS_SQL),
 ]

@@ -40,6 +40,14 @@ def test_fact_has_no_global_window_over_rows(spark, small):
     assert "windowspecdefinition(_bucket" in plan
 
 
+def test_user_sequences_shuffle_the_log_once(spark, small):
+    for question in (activity.level_changes, activity.song_transitions):
+        df = question(spark, small)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1 and "Reused" in final
+
+
 def test_user_sequences_split_hot_users(spark, small):
     import re
 
