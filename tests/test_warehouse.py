@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.plans import jobs
+from playmart.plans import activity, jobs
 from playmart.plans.star import build_songs, events_stage_of, songs_stage_of
 from playmart.session import local_path
 from playmart.sources import tables
@@ -89,3 +89,15 @@ def test_refused_overwrite_keeps_the_old_rows(spark):
     assert [r["user_id"] for r in wh.table("users").collect()] == [1]
     wh.write(wh.table("users").selectExpr("user_id + 1 AS user_id", "first_name", "last_name", "gender", "level"), "users")
     assert [r["user_id"] for r in wh.table("users").collect()] == [2]
+
+
+def test_merging_known_users_replaces_the_table_and_repeats_without_change(spark):
+    """Made-up listeners: one changed tier, one is unknown so far, one has not been heard of since."""
+    columns = "user_id long, first_name string, last_name string, gender string, level string"
+    wh = Warehouse.fresh(spark, "merge")
+    wh.write(spark.createDataFrame([(1, "Ann", "A", "F", "free"), (1, "Ann", "A", "F", "paid"), (2, "Bo", None, "M", "free")], columns), "known_users")
+    latest = spark.createDataFrame([(1, "Ann", "A", "F", "paid"), (3, "Cy", "C", None, "free")], columns)
+    want = [(1, "Ann", "A", "F", "paid"), (2, "Bo", None, "M", "free"), (3, "Cy", "C", None, "free")]
+    for _ in range(2):
+        activity.merge_known_users(wh, latest)
+        assert sorted(tuple(r) for r in wh.table("known_users").collect()) == want
