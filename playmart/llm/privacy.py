@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.joins import if_small
+from playmart.session import new_run_dir
 
 DISCLOSED = 0.8
 SUPPORT = 3
@@ -121,8 +122,12 @@ def sanitise(docs: DataFrame) -> DataFrame:
     disclosing words; rows without doc_id have none.
     """
     own = [c for c in docs.columns if c not in ("base", "spans")]
-    found = find_personal_data(docs.select(own))
-    terms = disclosing_words(find_personal_data(docs.where("doc_id IS NOT NULL").select("doc_id", "text")))
+    # Searched once and stored, since the corpus statistics and the replacement both read the spans.
+    spark, located = docs.sparkSession, find_personal_data(docs.select(own))
+    path = new_run_dir(spark, "personal-data")
+    located.write.option("compression", "zstd").parquet(path)
+    found = spark.read.schema(located.schema).parquet(path)
+    terms = disclosing_words(found.where("doc_id IS NOT NULL").select("doc_id", "text", "base"))
     found = found.join(if_small(terms.withColumnRenamed("terms", "_terms")), "doc_id", "left")
     pattern = F.concat(F.lit(r"(?i)(?<![\p{L}\p{N}])(?:"), F.array_join(F.coalesce("_terms", F.array(F.lit("-"))), "|"), F.lit(r")(?![\p{L}\p{N}])"))
     found = _with_spans(found.withColumn("_pattern", pattern), "_more", F.col("_pattern"), KINDS.index("term"), F.col("_terms").isNotNull())
