@@ -132,7 +132,7 @@ def features(prices):
 
 @lru_cache(1)
 def _reader(prices):
-    @lru_cache(200_000)
+    @lru_cache(65_536)
     def read(word: bytes) -> bytes:
         # Disguised words are short; a longer run of bytes is read in parts.
         text = word.decode("utf-8", "ignore")
