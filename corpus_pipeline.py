@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.llm import decontamination, near_duplicates, packing, privacy, toxicity
 from playmart.llm.joins import if_small
 from playmart.llm.queries import tokenizer_file
+from playmart.llm.support_vectors import score
 from playmart.session import new_run_dir
 from playmart.sources.tables import read_table
 
@@ -22,9 +23,16 @@ END_OF_TEXT = 50256
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely clean than toxic, judged by their restored spelling."""
-    known = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.toxicity(docs, known, keep_text=True).where(F.col("score") < TOXIC).select(docs.columns)
+    """Documents that are more likely clean than toxic, judged by their restored spelling.
+
+    What is toxic is learned from the folder's labelled documents, whichever
+    ``docs`` are. If those don't show both kinds, all documents are kept.
+    """
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model, features = toxicity.learn(read_table(spark, folder, "documents"), labels)
+    if not model.learned:
+        return docs
+    return score(docs, model, features, keep_text=True).where(F.col("score") < TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

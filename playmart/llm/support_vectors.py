@@ -87,12 +87,16 @@ def style(texts: pa.Array) -> list[np.ndarray]:
 
 @dataclass
 class Model:
-    """Weight of each feature, and the curve from margins to probabilities."""
+    """Weight of each feature, and the curve from margins to probabilities.
+
+    ``learned`` is false if there were no examples of both labels.
+    """
 
     weights: np.ndarray
     bias: float
     slope: float
     offset: float
+    learned: bool = True
 
     def score(self, rows: list[np.ndarray]) -> np.ndarray:
         margins = np.array([float(self.weights[x].sum()) for x in rows]) + self.bias
@@ -125,7 +129,7 @@ def fit(labelled: DataFrame, featurize: Featurize, sample: int = SAMPLE) -> Mode
     size = total[:, FEATURES]
     if not size.all():
         share = (size[1] + 0.5) / (size.sum() + 1) if not size.sum() else float(size[1] > 0)
-        return Model(np.zeros(FEATURES), 0.0, 0.0, float(np.log((share + 1e-9) / (1 - share + 1e-9))))
+        return Model(np.zeros(FEATURES), 0.0, 0.0, float(np.log((share + 1e-9) / (1 - share + 1e-9))), learned=False)
     ratio = np.log((total[1, :FEATURES] + 1) / (size[1] + 2)) - np.log((total[0, :FEATURES] + 1) / (size[0] + 2))
     share = min(1.0, sample / int(size.sum()))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).mapInArrow(features, "label int, features binary")
@@ -137,7 +141,8 @@ def fit(labelled: DataFrame, featurize: Featurize, sample: int = SAMPLE) -> Mode
     own = coordinate_descent([x for x, a in zip(rows, aside) if not a], labels[~aside], ratio)
     model = Model(own[:-1] * ratio, float(own[-1]), 1.0, 0.0)
     margins = np.array([float(model.weights[x].sum()) for x in rows]) + model.bias
-    model.slope, model.offset = to_probability(margins[aside], labels[aside])
+    if len(np.unique(labels[aside])) == 2:  # few examples may leave none of a label for the curve
+        model.slope, model.offset = to_probability(margins[aside], labels[aside])
     return model
 
 

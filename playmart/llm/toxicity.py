@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.counts import SLICED, added, sliced
 from playmart.llm.joins import if_small
-from playmart.llm.support_vectors import FEATURES, Model, fit, score
+from playmart.llm.support_vectors import FEATURES, Featurize, Model, fit, score
 from playmart.llm.words import SPACED, byte_codes, chunks, split_words, text_bytes
 
 #: Letters that digits and signs are written for.
@@ -141,14 +141,22 @@ def _reader(prices):
     return read
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame, keep_text: bool = False) -> DataFrame:
-    """``docs`` (text and other columns) with ``score``, the probability of being toxic, in place of the text or beside it.
+def learn(docs: DataFrame, labelled: DataFrame) -> tuple[Model, Featurize]:
+    """A classifier of toxic texts and its featurizer.
 
     ``labelled`` (doc_id, label) marks toxic documents (1) and others (0) of
-    ``docs`` to learn from. Empty and null texts are scored as texts without words.
+    ``docs`` (doc_id, text) to learn from.
     """
     texts = docs.select("doc_id", "text")
     prices = docs.sparkSession.sparkContext.broadcast(letter_prices(added(texts.select("text").mapInArrow(count_letters, SLICED), 28**4)))
     marks = labelled.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
-    model: Model = fit(texts.join(if_small(marks), "doc_id"), features(prices))
-    return score(docs, model, features(prices), keep_text)
+    return fit(texts.join(if_small(marks), "doc_id"), features(prices)), features(prices)
+
+
+def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``docs`` (text and other columns) with ``score``, the probability of being toxic, in place of the text.
+
+    The classifier learns from the documents of ``docs`` that are ``labelled``.
+    Empty and null texts are scored as texts without words.
+    """
+    return score(docs, *learn(docs, labelled))
