@@ -1,15 +1,16 @@
 """Cross-entropy difference: how much more a document is like target text than like the corpus.
 
 Two word-pair models, one of the target documents and one of all documents,
-share one vocabulary: the corpus's most frequent words, and classes of other
-words by their last letters. Counts of the background are scaled to the
-target's number of tokens, so both models are smoothed alike. Each token's
-loss is the negative logarithm of its probability after the token before it,
-and a document's score is the mean loss under the target model less that
-under the background: below zero, it is more like the target.
-
-The counts come from every document. The models are square tables of the
-vocabulary, so their size has a fixed bound and they travel to all tasks.
+share one vocabulary: every word that occurs at least ``LEAST`` times in all
+documents, the edge of a document, and one token for all rarer words. Counts
+of the background are scaled to the target's number of tokens, so both models
+are smoothed alike. Each token's loss is the negative logarithm of its
+probability after the token before it, and a document's score is the mean loss
+under the target model less that under the background: below zero, it is more
+like the target.
+
+Vocabulary and models are tables that grow with the corpus. A document's pairs
+are counted within it first and then joined to the models.
 """
 
 from __future__ import annotations
@@ -18,102 +19,83 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.joins import if_small
-from playmart.llm.words import SPACED, Words, chunks, split_words
+from playmart.llm.words import SPACED, chunks, mix, split_words
+from playmart.session import new_run_dir
 
-VOCABULARY_WORDS = 767
-ENDINGS = 256
-#: The edge of a document is the vocabulary's last token.
-EDGE = VOCABULARY_WORDS + ENDINGS
-TOKENS = EDGE + 1
+LEAST = 5
 PRIOR = 50.0
+#: Codes of the edge of a document and of all words outside the vocabulary.
+EDGE, RARE = 0, 1
 HELD_WORDS = 1_000_000
+#: Rows of one number each.
+VOCABULARY_ROWS = 3_000_000
+_PAIRS = "row long, doc_id long, is_target boolean, before long, now long, n long"
 
 
-def tokens(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token of each word and edge, the token before it, and its row. ``vocabulary``: sorted word codes."""
-    at = np.searchsorted(vocabulary, words.code)
-    known = np.append(vocabulary, np.uint64(0))[at] == words.code
-    ending = np.zeros(len(words.code), np.int64)
-    for k in range(1, 4):
-        inside = words.end - k >= words.start
-        ending = ending * 31 + np.where(inside, words.data[np.maximum(words.end - k, 0)], 0)
-    own = np.where(known, at, VOCABULARY_WORDS + ending % ENDINGS)
-    now = np.insert(own, words.first[1:], EDGE)
-    count = words.counts() + 1
-    first = np.cumsum(count) - count
-    before = np.concatenate(([EDGE], now[:-1])) if len(now) else now
-    before[first] = EDGE
-    return now, before, np.repeat(np.arange(len(count)), count)
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of each text's words and its edge, and the row of each."""
+    words = split_words(texts, SPACED, fold=True)
+    return np.insert(words.code.view(np.int64), words.first[1:], EDGE), np.repeat(np.arange(len(texts)), words.counts() + 1)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    """How often each token occurs in all texts and in those of the target."""
+    held = [(np.zeros(0, np.int64), np.zeros((2, 0)))]
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
-        code, at = np.unique(np.concatenate(held[0]), return_inverse=True)
-        return code, np.bincount(at, np.concatenate(held[1]), len(code)).astype(np.int64)
+        code, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
+        return code, np.stack([np.bincount(at, x, len(code)) for x in np.concatenate([n for _, n in held], axis=1)])
 
     def rows() -> pa.RecordBatch:
         code, n = merged()
-        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], names=["code", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(code), *map(pa.array, n.astype(np.int64))], names=["token", "n", "target_n"])
 
     for batch in batches:
         for chunk in chunks(batch):
-            code, n = np.unique(split_words(chunk["text"], SPACED, fold=True).code, return_counts=True)
-            held[0].append(code)
-            held[1].append(n)
-            if sum(map(len, held[0])) > 2 * HELD_WORDS:
-                code, n = merged()
-                held = [code], [n]
-                if len(code) > HELD_WORDS:
+            now, row = tokens(chunk["text"])
+            code, at = np.unique(now, return_inverse=True)
+            target = chunk["is_target"].to_numpy(zero_copy_only=False)[row]
+            held.append((code, np.stack([np.bincount(at, minlength=len(code)), np.bincount(at, target, len(code))])))
+            if sum(len(c) for c, _ in held) > 2 * HELD_WORDS:
+                held = [merged()]
+                if len(held[0][0]) > HELD_WORDS:
                     yield rows()
-                    held = [code[:0]], [n[:0]]
+                    held = [(np.zeros(0, np.int64), np.zeros((2, 0)))]
     yield rows()
 
 
-def _pair_counts(vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, TOKENS * TOKENS), np.int64)
-        for batch in batches:
-            for chunk in chunks(batch):
-                now, before, row = tokens(split_words(chunk["text"], SPACED, fold=True), vocabulary.value)
-                pair, target = before * TOKENS + now, np.asarray(chunk["is_target"].to_pylist(), bool)[row]
-                total[1] += np.bincount(pair, minlength=TOKENS * TOKENS)
-                total[0] += np.bincount(pair[target], minlength=TOKENS * TOKENS)
-        for token, own in enumerate(total.reshape(2, TOKENS, TOKENS).transpose(1, 0, 2)):
-            if own.any():
-                yield pa.RecordBatch.from_arrays([pa.array([token]), pa.array([own.tobytes()], pa.binary())], names=["before", "counts"])
-
-    return run
-
-
-def _add(table: pa.Table) -> pa.Table:
-    total = np.sum([np.frombuffer(x.as_py(), np.int64) for x in table["counts"]], axis=0)
-    return pa.table({"before": table["before"][:1].cast(pa.int64()), "counts": pa.array([total.tobytes()], pa.binary())})
-
+def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each document; ``row`` tells documents of one id apart."""
+    seen = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        for chunk in chunks(batch):
+            now, row = tokens(chunk["text"])
+            before = np.concatenate(([EDGE], now[:-1]))  # each text ends with an edge
+            key = mix(mix(mix(now.view(np.uint64)) + before.view(np.uint64)) + row.astype(np.uint64))
+            _, at, n = np.unique(key, return_index=True, return_counts=True)
+            order = np.argsort(at)
+            at, n = at[order], n[order]
+            own = pa.array(row[at])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(seen + row[at]), chunk["doc_id"].take(own), chunk["is_target"].take(own), pa.array(before[at]), pa.array(now[at]), pa.array(n)],
+                names=["row", "doc_id", "is_target", "before", "now", "n"])
+            seen += len(chunk)
 
-def losses(counts: np.ndarray, size: float) -> np.ndarray:
-    """Loss of each token after each other one, from pair counts scaled to ``size`` tokens in all."""
-    counts = counts * (size / max(counts.sum(), 1))
-    single = (counts.sum(axis=0) + 1) / (counts.sum() + TOKENS)
-    return -np.log((counts + PRIOR * single) / (counts.sum(axis=1, keepdims=True) + PRIOR))
 
+def _in_vocabulary(pairs: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
+    known = vocabulary.select(F.col("token").alias(column), F.lit(True).alias("_known"))
+    code = F.when(F.col("_known"), F.col(column)).otherwise(F.lit(RARE).cast("long"))
+    return pairs.join(if_small(known, VOCABULARY_ROWS), column, "left").withColumn(column, code).drop("_known")
 
-def _score(models, vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch):
-                now, before, row = tokens(split_words(chunk["text"], SPACED, fold=True), vocabulary.value)
-                count = np.bincount(row, minlength=len(chunk))
-                means = [np.bincount(row, m[before, now], len(chunk)) / count for m in models.value]
-                yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(count), *map(pa.array, means), pa.array(means[0] - means[1])],
-                                                 names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
-    return run
+def _loss(pair: Column, before: Column, now: Column, total: float, size: int) -> Column:
+    """Loss of a token after another one, from the counts of the pair, of both tokens and of all."""
+    return -F.log((pair + PRIOR * (now + 1) / (total + size)) / (before + PRIOR))
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -124,17 +106,36 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     Without any target document the target model knows no word, and the
     scores say so evenly.
     """
-    context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = texts.select("text").mapInArrow(_word_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    frequent = words.orderBy(F.desc("n"), "code").limit(VOCABULARY_WORDS).collect()
-    vocabulary = context.broadcast(np.sort(np.array([r.code for r in frequent], np.int64).view(np.uint64)))
-    wanted = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    marked = texts.join(if_small(wanted.withColumn("found", F.lit(True))), "doc_id", "left").select("text", F.coalesce("found", F.lit(False)).alias("is_target"))
-    pairs = marked.mapInArrow(_pair_counts(vocabulary), "before long, counts binary").groupBy("before").applyInArrow(_add, "before long, counts binary")
-    counts = np.zeros((2, TOKENS, TOKENS))
-    for r in pairs.toLocalIterator():  # one row for each token of the vocabulary
-        counts[:, r.before] = np.frombuffer(r.counts, np.int64).reshape(2, TOKENS)
-    size = counts[0].sum()
-    models = context.broadcast([losses(c, size).astype(np.float32) for c in counts])
-    return texts.mapInArrow(_score(models, vocabulary), "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    spark = docs.sparkSession
+    wanted = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct().withColumn("found", F.lit(True))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(if_small(wanted), "doc_id", "left")
+    texts = texts.select("doc_id", "text", F.coalesce("found", F.lit(False)).alias("is_target"))
+
+    words = texts.select("text", "is_target").mapInArrow(_word_counts, "token long, n long, target_n long")
+    words = words.groupBy("token").agg(F.sum("n").alias("n"), F.sum("target_n").alias("target_n"))
+    token = F.when((F.col("n") >= LEAST) | (F.col("token") == EDGE), F.col("token")).otherwise(F.lit(RARE).cast("long"))
+    path = new_run_dir(spark, "vocabulary")
+    words.groupBy(token.alias("token")).agg(F.sum("n").alias("n"), F.sum("target_n").alias("target_n")).write.parquet(path)
+    vocabulary = spark.read.schema("token long, n long, target_n long").parquet(path)
+    size, total, target_total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("target_n"), F.lit(0))).first()
+    scale = target_total / max(total, 1)
+
+    pairs = texts.mapInArrow(_document_pairs, _PAIRS)
+    for column in ("before", "now"):
+        pairs = _in_vocabulary(pairs, column, vocabulary)
+    pairs = pairs.withColumn("pair", F.xxhash64("before", "now"))
+    models = pairs.groupBy("pair").agg(F.any_value("before").alias("before"), F.any_value("now").alias("now"), F.sum("n").alias("n"),
+                                       F.sum(F.when(F.col("is_target"), F.col("n")).otherwise(0)).alias("target_n"))
+    for column in ("before", "now"):
+        own = vocabulary.select(F.col("token").alias(column), F.col("n").alias(f"{column}_n"), F.col("target_n").alias(f"{column}_target_n"))
+        models = models.join(if_small(own), column)
+    path = new_run_dir(spark, "pair-models")
+    models.select(
+        "pair", _loss(F.col("target_n"), F.col("before_target_n"), F.col("now_target_n"), target_total, size).cast("float").alias("target_loss"),
+        _loss(*(F.col(c) * scale for c in ("n", "before_n", "now_n")), target_total, size).cast("float").alias("background_loss"),
+    ).write.option("compression", "zstd").parquet(path)
+    models = spark.read.schema("pair long, target_loss float, background_loss float").parquet(path)
+
+    mean = lambda loss: (F.sum(F.col("n") * F.col(loss).cast("double")) / F.sum("n")).alias(loss)
+    scored = pairs.select("row", "doc_id", "pair", "n").join(models, "pair").groupBy("row", "doc_id").agg(F.sum("n").alias("n_tokens"), mean("target_loss"), mean("background_loss"))
+    return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

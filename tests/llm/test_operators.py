@@ -1,9 +1,11 @@
 """Each operator against a plain version of it, on small made-up rows."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -160,6 +162,27 @@ def test_language_model_prefers_target_text(spark, docs, texts, empty):
     assert language_model.cross_entropy_difference(empty, docs.select("doc_id")).count() == 0
 
 
+def test_language_model_tells_less_frequent_words_apart(spark):
+    """Made-up words: 1200 of equal frequency and ending, half of them only in target texts."""
+    rows = [(i, " ".join(f"w{(i % 2) * 600 + (i * 37 + k) % 600}xyz" for k in range(60))) for i in range(240)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.cross_entropy_difference(frame, frame.where("doc_id % 2 = 1 AND doc_id < 200")).collect()}
+    assert max(got[i].score for i in range(201, 240, 2)) < min(got[i].score for i in range(200, 240, 2))
+    words, pairs = Counter(), Counter()
+    target_words, target_pairs = Counter(), Counter()
+    for i, t in rows:
+        own = ["", *t.split(), ""]
+        for w, p in [(words, pairs)] + [(target_words, target_pairs)] * (i % 2 == 1 and i < 200):
+            w.update(own[1:])
+            p.update(zip(own, own[1:]))
+    part = target_words.total() / words.total()
+    loss = lambda w, p, s, a, b: -math.log((p[a, b] * s + 50 * (w[b] * s + 1) / (target_words.total() + len(words))) / (w[a] * s + 50))
+    for i in (3, 200, 239):
+        own = ["", *rows[i][1].split(), ""]
+        want = [sum(loss(w, p, s, a, b) for a, b in zip(own, own[1:])) / 61 for w, p, s in ((target_words, target_pairs, 1), (words, pairs, part))]
+        assert np.allclose([got[i].target_loss, got[i].background_loss], want, atol=1e-4)
+
+
 def test_classifiers_find_held_out_rows(spark):
     """Made-up insults, a third of them disguised, mark the toxic texts."""
     r, rows = random.Random(5), []
