@@ -96,22 +96,19 @@ def song_recommendations_from(songplays: DataFrame, k: int = 10, seed: int = 7)
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=20.0, coldStartStrategy="drop", seed=seed)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k * 3).select("user_id", F.explode("recommendations").alias("r")) \
+    # Among as many suggestions as a listener knows songs and k more, k are new. Listeners are asked for in
+    # groups that know up to the same power of two, so that a heavy one doesn't lengthen the others' lists.
+    known = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("known"))
+    known = known.select("user_id", F.greatest(F.lit(2 * k), F.pow(F.lit(2), F.ceil(F.log2("known")))).cast("int").alias("most"))
+    recs = None
+    for most in sorted(r["most"] for r in known.select("most").distinct().collect()):  # a few powers of two
+        own = model.recommendForUserSubset(known.where(F.col("most") == most), most + k)
+        recs = own if recs is None else recs.unionByName(own)
+    if recs is None:
+        recs = model.recommendForAllUsers(k)
+    recs = recs.select("user_id", F.explode("recommendations").alias("r")) \
         .select("user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
     unplayed = recs.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    # Listeners who know most of their suggestions also get the most played songs that they
-    # don't know: among as many as they played and k more, k are new to them.
-    known = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("known"))
-    left = unplayed.groupBy("user_id").agg(F.count(F.lit(1)).alias("left"))
-    short = known.join(left, "user_id", "left").where(F.coalesce("left", F.lit(0)) < k).select("user_id", "known")
-    longest = short.agg(F.max("known")).first()[0]
-    if longest:
-        popular = ratings.groupBy("item").agg(F.sum("plays").alias("plays")).orderBy(F.desc("plays"), "item").limit(longest + k)
-        items = [r["item"] for r in popular.select("item").collect()]  # as many as one listener's songs, and k
-        more = short.select("user_id", F.explode(F.slice(F.array(*map(F.lit, items)), F.lit(1), (F.col("known") + k).cast("int"))).alias("item"))
-        more = more.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
-        scored = model.transform(more).select("user_id", "item", F.col("prediction").cast("double").alias("score"))
-        unplayed = unplayed.unionByName(scored.join(unplayed.select("user_id", "item"), ["user_id", "item"], "left_anti"))
     ranked = top_k_per_group(unplayed, "user_id", "score", "item", k)
     return ranked.join(songs, "item").select("user_id", "rank", "song_id", "score")
 
