@@ -1,11 +1,9 @@
 """Packing documents into training sequences with a controlled mixture of sources.
 
 Every source is a queue of token ids. A sequence is filled by deficit round
-robin: each source earns its share of the sequence's tokens, the source with
-the largest deficit is served next, and what a source got too much or too
-little is carried into the next sequence. A slice takes at least
-``MIN_SLICE`` ids where the document has them, so that sequences hold a few
-long pieces and not a crumb from each source.
+robin: each source earns its share of the sequence's tokens and gives as many
+to it, so every full sequence has the target mixture to within one or two
+tokens of a source. Only this rounding is carried into the next sequence.
 
 To run in parallel, the queues are cut at common points of their schedule:
 group ``g`` of a source starts where the source's share has brought it after
@@ -30,7 +28,6 @@ from playmart.llm.tokens import crc_of_ids, encoder, with_end
 from playmart.llm.words import chunks
 from playmart.session import new_run_dir
 
-MIN_SLICE = 256
 GROUP_SEQUENCES = 1024
 _QUEUED = "part int, source string, place long, doc_id long, doc_tokens long, ids binary"
 _SLICES = "batch long, source string, place long, doc_id long, start long, doc_tokens long, share double, ids binary"
@@ -78,6 +75,18 @@ def _cut(groups: int, ends: np.ndarray | None, width: int):
     return run
 
 
+def quotas(deficit: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """How many ids each source gives to a sequence: its deficit, rounded so that the sequence is full."""
+    due = np.clip(np.floor(deficit).astype(np.int64), 0, left)
+    while short := min(length, int(left.sum())) - int(due.sum()):
+        sign = 1 if short > 0 else -1
+        able = np.flatnonzero(left > due if short > 0 else due > 0)
+        able = able[np.argsort(-sign * (deficit - due)[able], kind="stable")][: abs(short)]
+        step = abs(short) // len(able)  # more than one if other sources have run dry
+        due[able] += sign * np.minimum(step, (left - due if short > 0 else due)[able])
+    return due
+
+
 def _fill(length: int, stride: int, kind: str):
     """Deficit round robin over the queues of one group."""
     def run(table: pa.Table) -> pa.Table:
@@ -89,24 +98,24 @@ def _fill(length: int, stride: int, kind: str):
         tail, left = [*head[1:], len(sources)], np.zeros(len(head))
         for s, (a, b) in enumerate(zip(head, tail)):
             left[s] = sum(len(x) for x in ids[a:b])
+        left = left.astype(np.int64)
         share, deficit, used = left / left.sum(), np.zeros(len(head)), [0] * len(ids)
-        out, sequence, offset = [], group[0] * stride, 0
-        deficit += share * length
+        out, sequence = [], group[0] * stride
         while left.any():
-            s = int(np.argmax(np.where(left > 0, deficit, -np.inf)))
-            want = min(length - offset, max(int(deficit[s]), MIN_SLICE))
-            while want and head[s] < tail[s]:
-                i = head[s]
-                n = min(want, len(ids[i]) - used[i])
-                own = ids[i][used[i] : used[i] + n]
-                out.append((doc[i], start[i] + used[i], n, crc_of_ids(own), total[i], sequence, offset))
-                used[i] += n
-                offset, want, left[s], deficit[s] = offset + n, want - n, left[s] - n, deficit[s] - n
-                if used[i] == len(ids[i]):
-                    head[s] += 1
-            if offset == length:
-                sequence, offset = sequence + 1, 0
-                deficit += share * length
+            deficit += share * length
+            due, offset = quotas(deficit, left, length), 0
+            for s in np.flatnonzero(due).tolist():
+                want = int(due[s])
+                while want:
+                    i = head[s]
+                    n = min(want, len(ids[i]) - used[i])
+                    own = ids[i][used[i] : used[i] + n]
+                    out.append((doc[i], start[i] + used[i], n, crc_of_ids(own), total[i], sequence, offset))
+                    used[i] += n
+                    offset, want = offset + n, want - n
+                    if used[i] == len(ids[i]):
+                        head[s] += 1
+            left, deficit, sequence = left - due, deficit - due, sequence + 1
         names = [c.split()[0] for c in PIECES.split(", ")]
         return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=names)
 

@@ -5,7 +5,7 @@ import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -212,3 +212,16 @@ def test_personal_data_and_disclosing_words(spark, empty):
     assert got[102].text == "card [card], ip [ip] or 1.2.3.400, [phone]"
     assert all(got[10 + i].text == rows[6 + i][1] for i in range(60))
     assert privacy.sanitise(empty).count() == 0
+
+
+def test_every_full_sequence_has_the_mixture(spark):
+    """Twenty sources of different size."""
+    rows = [(i, f"s{i % 20}", " ".join(prose(i, 300 + 40 * (i % 20)))) for i in range(200)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, source string, text string"), tokenizer("byte_bpe_50k.json"), 0).collect()
+    size, got = Counter(), defaultdict(Counter)
+    for p in pieces:
+        size[p.doc_id % 20] += p.length
+        got[p.sequence_id][p.doc_id % 20] += p.length
+    full = [own for own in got.values() if own.total() == 1024]
+    assert len(full) == size.total() // 1024
+    assert all(abs(own[s] - 1024 * n / size.total()) <= 2 for own in full for s, n in size.items())
