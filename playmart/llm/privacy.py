@@ -1,14 +1,14 @@
 """Removing personal data, and words that give it away.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern.
-Each distinct value is a protected entity. Words that stand near an entity
-are then weighed by information: how much of the entity's own information
-(the surprise of meeting it in a document) is known once the word has been
-read. This is their pointwise mutual information over all documents, as a
-share of the entity's. A word that discloses more than ``DISCLOSED`` of it,
-seen near it in at least ``SUPPORT`` different surroundings, is replaced by a
-general term wherever it occurs. Copies of one passage are one surrounding,
-so a passage that was merely copied gives no evidence.
+Each distinct value is a protected entity. The words of the documents that
+hold an entity are then weighed by information: how much of the entity's own
+information (the surprise of meeting it in a document) is known once the word
+has been read. This is their pointwise mutual information over all documents,
+as a share of the entity's. A word that discloses more than ``DISCLOSED`` of
+it, in at least ``SUPPORT`` documents of different content, is replaced by a
+general term wherever it occurs. Copies of a document are one content, so one
+that was merely copied gives no evidence.
 
 All of it is DataFrame expressions. The patterns are written so that they
 never try a stretch of text twice, whatever its length.
@@ -24,7 +24,6 @@ from playmart.session import new_run_dir
 
 DISCLOSED = 0.8
 SUPPORT = 3
-NEAR_LETTERS, NEAR_WORDS, WORD_LETTERS = 60, 3, 4
 KINDS = ("email", "ip", "card", "phone", "term")
 
 PATTERNS = {
@@ -78,9 +77,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("base", F.array_sort(F.concat(*own))).drop(*own)
 
 
-def _near_words(text: Column, last: bool) -> Column:
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: (F.length(w) >= WORD_LETTERS) & w.rlike(r"^\p{L}+$"))
-    return F.slice(F.reverse(words) if last else words, 1, NEAR_WORDS)
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w.rlike(r"\p{L}")))
 
 
 def disclosing_words(found: DataFrame) -> DataFrame:
@@ -88,28 +86,20 @@ def disclosing_words(found: DataFrame) -> DataFrame:
 
     ``found``: doc_id, text and base. Documents without such words have no row.
     """
-    span = found.where(F.size("base") > 0).select("doc_id", "text", F.explode("base").alias("s"))
-    before = F.expr(f"substring(text, greatest(s.start - {NEAR_LETTERS}, 0) + 1, least(s.start, {NEAR_LETTERS}))")
-    after = F.expr(f"substring(text, s.stop + 1, {NEAR_LETTERS})")
-    near = span.select("doc_id", F.col("s.value").alias("entity"), before.alias("before"), after.alias("after"))
-    held = near.groupBy("entity").agg(F.approx_count_distinct("doc_id", 0.02).alias("documents"), F.approx_count_distinct(F.xxhash64("before"), 0.02).alias("places"))
-    held = held.where(F.col("places") >= SUPPORT - 1).select("entity", "documents")
-    words = near.select("doc_id", "entity", F.xxhash64("before").alias("left"), F.xxhash64("after").alias("right"),
-                        F.explode(F.array_distinct(F.concat(_near_words(F.col("before"), True), _near_words(F.col("after"), False)))).alias("term"))
-    # A surrounding counts once for its left and once for its right side, whichever has fewer forms.
-    pairs = words.groupBy("entity", "term").agg(F.countDistinct("left").alias("lefts"), F.countDistinct("right").alias("rights"), F.countDistinct("doc_id").alias("together"))
-    # A word shared with other entities' surroundings can't disclose enough, however rare it is elsewhere.
     total = found.count()
-    around = words.groupBy("term").agg(F.countDistinct("doc_id").alias("around"))
-    pairs = pairs.where(F.least("lefts", "rights") >= SUPPORT).join(held, "entity").join(around, "term").where(
-        F.col("together") / F.col("around") > F.pow(F.col("documents") / F.lit(max(total, 1)), F.lit(1 - DISCLOSED)))
-    pairs = pairs.select("entity", "term", "together", "documents").checkpoint()
-    terms = pairs.select("term").distinct()
-    holders = found.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term")).join(if_small(terms), "term").checkpoint()
-    own = holders.groupBy("term").agg(F.count("*").alias("holders"))
+    outside = F.aggregate("base", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(" ")))
+    held = found.where(F.size("base") > 0).select(F.array_distinct(F.transform("base", lambda s: s["value"])).alias("entities"), _words(outside).alias("words"), F.xxhash64("text").alias("content"))
+    held = held.select(F.explode("entities").alias("entity"), "words", "content")
+    entities = held.groupBy("entity").agg(F.count("*").alias("documents"), F.countDistinct("content").alias("contents"))
+    entities = entities.where((F.col("contents") >= SUPPORT) & (F.col("documents") < total)).select("entity", "documents").checkpoint()
+    words = held.join(if_small(entities.select("entity")), "entity").select("entity", "content", F.explode("words").alias("term"))
+    pairs = words.groupBy("entity", "term", "content").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contents"))
+    pairs = pairs.where(F.col("contents") >= SUPPORT).join(if_small(entities), "entity").checkpoint()
+    terms = found.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
+    own = terms.join(if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("holders"))
     share = F.log(F.col("together") * total / (F.col("holders") * F.col("documents"))) / F.log(F.lit(total) / F.col("documents"))
-    chosen = pairs.join(own, "term").where((F.col("documents") < total) & (share > DISCLOSED)).select("term").distinct()
-    return holders.join(if_small(chosen), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    chosen = pairs.join(own, "term").where(share > DISCLOSED).select("term").distinct().checkpoint()
+    return terms.join(if_small(chosen), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

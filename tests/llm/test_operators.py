@@ -225,3 +225,14 @@ def test_every_full_sequence_has_the_mixture(spark):
     full = [own for own in got.values() if own.total() == 1024]
     assert len(full) == size.total() // 1024
     assert all(abs(own[s] - 1024 * n / size.total()) <= 2 for own in full for s, n in size.items())
+
+
+def test_names_in_signatures_disclose(spark):
+    """Made-up people: a short name far before an address that always ends the text, and a text that was only copied."""
+    rows = [(i, f"{' '.join(prose(i, 20))} Kim {' '.join(prose(i + 50, 20))} kim@mail.example.com") for i in range(6)]
+    rows += [(10 + i, f"Quentin wrote {' '.join(prose(7, 20))} q@mail.example.com") for i in range(6)]
+    rows += [(20 + i, " ".join(prose(i + 500, 40))) for i in range(80)] + [(200, "ask Kim or Quentin")]
+    got = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[200] == "ask [term] or Quentin"
+    assert all(" [term] " in got[i] and got[i].endswith(" [email]") for i in range(6))
+    assert all(got[20 + i] == rows[12 + i][1] for i in range(80))
