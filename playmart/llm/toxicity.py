@@ -5,8 +5,9 @@ punctuation (l-o-s-e-r) and repetition (cloooown). Such a word is a lattice: eac
 character may stand for itself or a letter it looks like, repeat the letter
 before it, or be noise. The likeliest letters are found by the Viterbi
 algorithm, where the price of each reading is added to that of a character
-language model counted over all documents. A classifier then scores the
-restored words. Words without signs of a disguise have one reading and are left as they are.
+language model counted over all documents. Characters written apart are read as
+one lattice, in which words may also end. A classifier then scores the restored
+words. Words without signs of a disguise have one reading and are left as they are.
 """
 
 from __future__ import annotations
@@ -81,6 +82,33 @@ def restore(word: str, prices: np.ndarray) -> str:
     return min((price + float(prices[(*state, 0)]), text) for state, (price, text) in paths.items())[1]
 
 
+def restore_spaced(characters: str, prices: np.ndarray) -> str:
+    """The likeliest words behind characters that were written apart, joined by spaces."""
+    # A path's text is a chain of letters, so that long runs cost no more a character than short ones.
+    paths: dict[tuple, tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}
+    for c in characters:
+        readings = [(c, 0.0)] if c.isalpha() else [(x, READ_AS_LETTER) for x in LOOKALIKES.get(c, "")]
+        new: dict[tuple, tuple[float, tuple]] = {}
+        for (a, b, d), (price, text) in paths.items():
+            steps = [] if c.isalpha() else [((a, b, d), price + NOISE, text)]
+            starts = [((a, b, d), price, text)]
+            if d:  # a new word may begin here
+                starts.append(((b, d, 0), price + float(prices[a, b, d, 0]), (text, " ")))
+            for (e, f, g), cost, before in starts:
+                for x, more in readings:
+                    n = ord(x) - 96 if "a" <= x <= "z" else 27
+                    steps.append(((f, g, n), cost + more + float(prices[e, f, g, n]), (before, x)))
+            for state, cost, out in steps:
+                if state not in new or cost < new[state][0]:
+                    new[state] = cost, out
+        paths = new
+    text, letters = min(((price + float(prices[(*state, 0)]), text) for state, (price, text) in paths.items()), key=lambda x: x[0])[1], []
+    while text:
+        text, x = text
+        letters.append(x)
+    return "".join(reversed(letters))
+
+
 def restored_words(texts: pa.Array, reader) -> list[np.ndarray]:
     """Distinct words of each text after restoring, and how long words begin, as feature numbers."""
     words = split_words(texts, SPACED, fold=True)
@@ -104,14 +132,16 @@ def restored_words(texts: pa.Array, reader) -> list[np.ndarray]:
     more: list[tuple[int, bytes]] = []
     for i in np.flatnonzero(odd).tolist():
         more.append((int(rows[i]), raw[start[i] : end[i]]))
-    # Three or more single letters in a row may be one word.
-    single = (end - start == 1) & (_LETTER[data[start]] > 0)
+    # Three or more single characters in a row may be words written apart.
+    inner = np.concatenate(([0], np.cumsum((data & 0xC0) == 0x80)))  # bytes that go on with a character
+    single = end - start - has(inner, start, end) == 1
     change = np.flatnonzero(np.diff(np.concatenate(([0], (single * (rows + 1)), [0]))))
     for a, b in zip(change[:-1].tolist(), change[1:].tolist()):
-        if b - a > 2 and single[a]:
-            more.append((int(rows[a]), b"".join(raw[x : x + 1] for x in start[a:b].tolist())))
+        if b - a > 2 and single[a] and has(letters, start[a], end[b - 1]):
+            more.append((int(rows[a]), b" ".join(raw[x:y] for x, y in zip(start[a:b].tolist(), end[a:b].tolist()))))
     if more:
-        plain = [reader(w) for _, w in more]
+        more = [(r, x) for r, w in more for x in reader(w).split(b" ")]
+        plain = [w for _, w in more]
         joined = np.frombuffer(b"".join(plain), np.uint8)
         stop = np.cumsum([len(w) for w in plain])
         code, rows = np.concatenate((code, byte_codes(joined, stop - [len(w) for w in plain], stop) if len(joined) else np.zeros(len(plain), np.uint64))), np.concatenate((rows, [r for r, _ in more]))
@@ -136,6 +166,11 @@ def _reader(prices):
     def read(word: bytes) -> bytes:
         # Disguised words are short; a longer run of bytes is read in parts.
         text = word.decode("utf-8", "ignore")
+        if " " in text:
+            words = restore_spaced(text.replace(" ", ""), prices.value).split()
+            # Beside short words the border may be off by a letter (al oser), so both readings count.
+            shifted = [x for a, b in zip(words, words[1:]) for x in (a[-1] + b, a + b[0])]
+            return " ".join(words + shifted).encode()
         return "".join(restore(text[i : i + LONGEST], prices.value) for i in range(0, len(text), LONGEST)).encode()
 
     return read

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.llm import counts as counts_of
 from playmart.llm import (decontamination, graph, language_model, near_duplicates, nearest_vectors, packing, privacy,
                           repeated_passages, support_vectors, token_store, tokens, toxicity)
 
@@ -236,3 +237,17 @@ def test_names_in_signatures_disclose(spark):
     assert got[200] == "ask [term] or Quentin"
     assert all(" [term] " in got[i] and got[i].endswith(" [email]") for i in range(6))
     assert all(got[20 + i] == rows[12 + i][1] for i in range(80))
+
+
+def test_insults_written_apart_are_restored(spark):
+    """Made-up insults beside one-letter words and with look-alikes."""
+    texts = ["you are a loser", "what a stupid idea", "such a loser and so stupid"] * 20 + [" ".join(prose(i, 30)) for i in range(50)]
+    counts = np.zeros(28**4, np.int64)
+    for b in toxicity.count_letters(iter([pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])])):
+        for k, own in zip(b["slice"].to_pylist(), b["counts"].to_pylist()):
+            own = np.frombuffer(own, np.int64)
+            counts[k * counts_of.SLICE : k * counts_of.SLICE + len(own)] = own
+    find = toxicity.features(spark.sparkContext.broadcast(toxicity.letter_prices(counts)))
+    for text, word in [("what a l o s e r", "loser"), ("so s t u p 1 d", "stupid"), ("s t u p i d a l 0 s e r !", "loser")]:
+        own, plain = find(pa.array([text, word]))
+        assert np.isin(plain, own).any()
