@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, language_model, near_duplicates, nearest_vectors, packing, privacy, repeated_passages, support_vectors, token_store, toxicity
+from playmart.llm import (decontamination, divergence, language_model, licences, near_duplicates, nearest_vectors, packing, privacy, repeated_passages,
+                          resampling, support_vectors, token_store, toxicity)
 from playmart.llm.joins import if_small
 from playmart.session import new_run_dir
 from playmart.sources.tables import read_table
@@ -85,3 +86,24 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of fifty words that an earlier one holds."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words are like the benchmark's."""
+    drawn = resampling.importance_resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in each document, and how much they ask of a reader."""
+    found = licences.find_licences(read_table(spark, folder, "documents"))
+    places = F.transform(F.filter("notices", lambda n: n["phrase"]), lambda n: n["start"])
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(F.filter("notices", lambda n: n["phrase"])).alias("base_labels"), labels(F.col("notices")).alias("labels"), F.col("demand").alias("score"))

@@ -118,3 +118,13 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     whole = row[:size] == row[n - 1 :]
     at = np.flatnonzero(whole)
     return mix(total[at]), at, row[at]
+
+
+def spaced_words(words: Words) -> Words:
+    """The same words with exactly one blank after each, so that a run of words is one stretch of bytes."""
+    size = words.end - words.start
+    start = np.cumsum(size + 1) - size - 1
+    data = np.full(int(size.sum()) + len(size), ord(" "), np.uint8)
+    letter = np.arange(int(size.sum()))
+    data[letter + np.repeat(np.arange(len(size)), size)] = words.data[letter + np.repeat(words.start - np.cumsum(size) + size, size)]
+    return Words(data, start, start + size, words.first, words.code)
