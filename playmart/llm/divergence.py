@@ -2,23 +2,26 @@
 
 Words are counted through the text between blanks. Each document's distinct
 chunks are counted, every chunk that occurs anywhere is cut into words once,
-and its words are joined back to the documents that hold the chunk. To keep
-that join narrow, documents are handled in blocks: one row tells in which
-documents of a block a chunk occurs, and how often. A block's words are then
-added up together, so a document with a word in several chunks counts once.
+and its words are joined back to the documents that hold the chunk. Most
+chunks of a large corpus are rare, so they don't travel one by one: documents
+are handled in blocks, and a row holds all chunks or words of a block that
+share a part of the hash range. A block's words are added up together, so a
+document with a word in several chunks counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.words import SPACED, Words, chunks, split_words
+from playmart.llm.words import SPACED, Words, byte_codes, chunks, spaced_words, split_words, text_bytes
+from playmart.operators.keys import default_buckets
 from playmart.session import new_run_dir
 
 #: Text of one block of documents; a longer document is a block of its own.
@@ -28,130 +31,210 @@ BLOCK_DOCUMENTS = 1 << 16
 COMPARED_WORDS = 20_000
 #: Shares are whole billionths.
 SCALE = 1_000_000_000
-_HELD = "block long, chunk string, docs binary, times binary, origins array<struct<lang string, source string>>"
-_WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: ASCII letters and every character beyond ASCII make words.
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
-def _distinct_chunks(words: Words, row: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Code, document, occurrences and one place of each distinct chunk of each document."""
-    order = np.lexsort((words.code, row))
-    code, own = words.code[order], row[order]
-    new = np.flatnonzero(np.append(True, (code[1:] != code[:-1]) | (own[1:] != own[:-1]))[: len(code)])
-    return code[new], own[new], np.diff(np.append(new, len(code))), order[new]
+_HELD = "block long, part int, chunks string, sizes binary, docs binary, times binary, origins array<struct<lang string, source string>>"
+_CUT = "block long, part int, words string, sizes binary"
+_ADDED = "lang string, source string, part int, words string, docs binary, times binary"
+_COUNTED = "lang string, source string, term string, n_docs long, n long, lang_n long"
+
+
+def _strings(words: Words) -> pa.Array:
+    """The words as an Arrow column."""
+    spaced = spaced_words(words)
+    ends = np.append(0, spaced.end + 1)
+    return pc.binary_slice(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(spaced.end), [None, pa.py_buffer(ends), pa.py_buffer(spaced.data)]), 0, -1).cast(pa.large_string())
+
+
+def _joined(texts: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Consecutive texts joined by line ends; ``ends`` tells where each run ends."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(np.append(0, ends), texts), pa.scalar("\n", texts.type)).cast(pa.string())
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Runs of numbers as binary values."""
+    values = np.ascontiguousarray(values, np.uint32)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.append(0, ends) * 4), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    """All numbers that ``_packed`` put into a column."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).astype(np.int64)
+
+
+def _texts(column: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts that ``_joined`` put into a column, and how many each row holds."""
+    runs = pc.split_pattern(column.cast(pa.large_string()).combine_chunks(), "\n")
+    return runs.flatten().dictionary_encode(), runs.value_lengths().to_numpy()
+
+
+def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Indexes of runs of ``size`` that begin at ``start``, one run after another."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
+
+
+def _first_of_each(*keys: np.ndarray) -> np.ndarray:
+    """Where a new key begins in sorted rows."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
 
 
 class _Block:
-    """Chunks of some documents, until they are written."""
+    """Distinct chunks of some documents, until they are written."""
 
     def __init__(self, number: int) -> None:
         self.number, self.size = number, 0
         self.origins: list[dict] = []
-        self.parts: list[tuple[np.ndarray, ...]] = []
-        self.text: dict[int, bytes] = {}
-
-    def add(self, chunk: pa.RecordBatch) -> None:
-        words = split_words(chunk["text"], SPACED, fold=True)
-        code, doc, times, at = _distinct_chunks(words, np.repeat(np.arange(len(chunk)), words.counts()))
-        self.parts.append((code, (doc + len(self.origins)).astype(np.uint32), times.astype(np.uint32)))
-        self.origins += [{"lang": a, "source": b} for a, b in zip(chunk["lang"].to_pylist(), chunk["source"].to_pylist())]
+        self.held: list[tuple[np.ndarray, ...]] = []
+        self.known: list[tuple[np.ndarray, pa.Array]] = []
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        words = split_words(batch["text"], SPACED, fold=True)
+        row = np.repeat(np.arange(len(batch)), words.counts())
+        order = np.lexsort((words.code, row))
+        new = _first_of_each(words.code[order], row[order])
+        self.held.append((words.code[order][new], row[order][new] + len(self.origins), np.diff(np.append(new, len(order)))))
+        code, at = np.unique(words.code, return_index=True)
+        self.known.append((code, _strings(Words(words.data, words.start[at], words.end[at], np.array([0, len(at)]), code))))
+        self.origins += [{"lang": a, "source": b} for a, b in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())]
         self.size += len(words.data)
-        known, one = np.unique(code, return_index=True)
-        raw = words.data.tobytes()
-        for c, a, b in zip(known.tolist(), words.start[at[one]].tolist(), words.end[at[one]].tolist()):
-            if c not in self.text:
-                self.text[c] = raw[a:b]
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        """One row for each chunk, and one without a chunk that names the documents' origins."""
-        code, doc, times = (np.concatenate(x) for x in zip(*self.parts))
-        order = np.argsort(code, kind="stable")
-        code, doc, times = code[order], doc[order], times[order]
-        cut = np.flatnonzero(np.append(True, code[1:] != code[:-1])[: len(code)])
-        ends = np.append(cut, len(code)) * 4
-        packed = [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cut), [None, pa.py_buffer(ends), pa.py_buffer(x)]).cast(pa.binary()) for x in (doc, times)]
-        text = pa.array([self.text[c] for c in code[cut].tolist()], pa.binary()).cast(pa.string())
+
+    def rows(self, parts: int) -> pa.RecordBatch:
+        """A row for each part of the hash range that has chunks, and one that names the documents' origins."""
+        code, doc, times = (np.concatenate(x) for x in zip(*self.held))
+        part = (code % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((code, part))
+        code, doc, times, part = code[order], doc[order], times[order], part[order]
+        new = _first_of_each(code)
+        cut = _first_of_each(part[new])
+        ends = np.append(cut[1:], len(new))[: len(cut)]
+        held_ends = np.append(new, len(code))[ends]
+        known, at = np.unique(np.concatenate([c for c, _ in self.known]), return_index=True)
+        text = pa.concat_arrays([t for _, t in self.known]).take(pa.array(at[np.searchsorted(known, code[new])]))
         origin = pa.list_(pa.struct([("lang", pa.string()), ("source", pa.string())]))
-        names = ["block", "chunk", "docs", "times", "origins"]
-        yield pa.RecordBatch.from_arrays([pa.array([self.number]), pa.nulls(1, pa.string()), *[pa.nulls(1, pa.binary())] * 2, pa.array([self.origins], origin)], names=names)
-        whole = pa.RecordBatch.from_arrays([pa.array(np.full(len(cut), self.number)), text, *packed, pa.nulls(len(cut), origin)], names=names)
-        for k in range(0, len(cut), 10_000):
-            yield whole.slice(k, 10_000)
-
-
-def _held_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = _Block(TaskContext.get().partitionId() << 40)
-    for batch in batches:
-        for chunk in chunks(batch):
-            for part in (chunk.slice(k, BLOCK_DOCUMENTS) for k in range(0, len(chunk), BLOCK_DOCUMENTS)):
-                block.add(part)
-                if block.size >= BLOCK_BYTES or len(block.origins) >= BLOCK_DOCUMENTS:
-                    yield from block.rows()
-                    block = _Block(block.number + 1)
-    if block.origins:
-        yield from block.rows()
-
-
-def _add_words(table: pa.Table) -> pa.Table:
-    """Documents and occurrences of each word of a block, by origin."""
-    described = table.filter(table["origins"].is_valid())
-    origins = described["origins"][0].as_py()
-    places = sorted({(o["lang"], o["source"]) for o in origins})
-    number = {o: k for k, o in enumerate(places)}
-    origin = np.array([number[o["lang"], o["source"]] for o in origins])
-
-    held = table.filter(table["origins"].is_null()).combine_chunks()
-    words = held["words"].combine_chunks() if held.num_rows else pa.array([], pa.list_(pa.string()))
-    text = words.flatten().dictionary_encode()
-    chunk = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
-    word = text.indices.to_numpy().astype(np.int64)
-    pairs = []
-    for column in ("docs", "times"):
-        values = held[column].to_pylist()
-        pairs.append(np.frombuffer(b"".join(values), np.uint32).astype(np.int64))
-    size = np.fromiter((len(v) // 4 for v in values), np.int64, len(values)) if held.num_rows else np.zeros(0, np.int64)
-    start = np.cumsum(size) - size
-    # Each word takes all places of its chunk.
-    n = size[chunk]
-    at = np.repeat(start[chunk] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-    key = np.repeat(word, n) * len(origins) + pairs[0][at]
-    order = np.argsort(key, kind="stable")
-    key, times = key[order], pairs[1][at][order]
-    new = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-    times = np.add.reduceat(times, new) if len(new) else times
-    word, doc = np.divmod(key[new], len(origins))
-    group, back = np.unique(word * len(places) + origin[doc], return_inverse=True)
-    word, place = np.divmod(group, len(places))
-    # An origin counts even if none of its documents holds a word.
-    empty = np.arange(len(places))
-    lang, source = (pa.array([p[k] for p in places], pa.string()).take(pa.array(np.append(empty, place))) for k in (0, 1))
-    return pa.table({
-        "lang": lang, "source": source,
-        "term": pa.concat_arrays([pa.nulls(len(places), pa.string()), text.dictionary.take(pa.array(word))]),
-        "n_docs": np.append(np.bincount(origin, minlength=len(places)), np.bincount(back, minlength=len(group))),
-        "n": np.append(np.zeros(len(places), np.int64), np.bincount(back, times, len(group)).astype(np.int64)),
-    })
+        one = lambda array: pa.concat_arrays([array, pa.nulls(1, array.type)])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(cut) + 1, self.number)), pa.array(np.append(part[new][cut], -1), pa.int32()), one(_joined(text, ends)),
+             one(_packed(np.diff(np.append(new, len(code))), ends)), one(_packed(doc, held_ends)), one(_packed(times, held_ends)),
+             pa.concat_arrays([pa.nulls(len(cut), origin), pa.array([self.origins], origin)])],
+            names=["block", "part", "chunks", "sizes", "docs", "times", "origins"])
+
+
+def _hold_chunks(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = _Block(TaskContext.get().partitionId() << 40)
+        for batch in batches:
+            for chunk in chunks(batch):
+                for k in range(0, len(chunk), BLOCK_DOCUMENTS):
+                    block.add(chunk.slice(k, BLOCK_DOCUMENTS))
+                    if block.size >= BLOCK_BYTES or len(block.origins) >= BLOCK_DOCUMENTS:
+                        yield block.rows(parts)
+                        block = _Block(block.number + 1)
+        if block.origins:
+            yield block.rows(parts)
+
+    return run
+
+
+def _cut_chunks(table: pa.Table) -> pa.Table:
+    """The words of all blocks' chunks in a part of the hash range; a chunk that many blocks hold is cut once."""
+    text, held = _texts(table["chunks"])
+    words = split_words(text.dictionary, LETTERS)
+    which = text.indices.to_numpy()
+    size = words.counts()[which]
+    own = _strings(words).take(pa.array(_runs(words.first[which], size)))
+    ends = np.cumsum(held)
+    return pa.table({"block": table["block"], "part": table["part"], "words": _joined(own, np.append(0, np.cumsum(size))[ends]), "sizes": _packed(size, ends)})
+
+
+def _add_words(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Documents and occurrences of each word of a block by origin, in parts of the hash range."""
+
+    def run(held: pa.Table, cut: pa.Table) -> pa.Table:
+        origins = held.filter(pc.is_valid(held["origins"]))["origins"][0].as_py()
+        places = sorted({(o["lang"], o["source"]) for o in origins})
+        number = {o: k for k, o in enumerate(places)}
+        origin = np.array([number[o["lang"], o["source"]] for o in origins])
+        held = held.filter(pc.is_null(held["origins"])).sort_by("part")
+        cut = cut.sort_by("part")
+        if not held.num_rows:
+            return pa.table({"lang": pa.array([], pa.string()), "source": pa.array([], pa.string()), "part": pa.array([], pa.int32()),
+                             "words": pa.array([], pa.string()), "docs": pa.array([], pa.binary()), "times": pa.array([], pa.binary())})
+        # A part without any word is one empty text.
+        cut_sizes = [np.frombuffer(x, np.uint32).astype(np.int64) for x in cut["sizes"].to_pylist()]
+        text, n = _texts(cut["words"])
+        wordless = np.array([not x.any() for x in cut_sizes])
+        word = text.indices.to_numpy()[np.repeat(~wordless, n)].astype(np.int64)
+        size, held_size = np.concatenate(cut_sizes), _numbers(held["sizes"])
+        chunk = np.repeat(np.arange(len(size)), size)
+        # Each word takes all places of its chunk.
+        at = _runs((np.cumsum(held_size) - held_size)[chunk], held_size[chunk])
+        key = np.repeat(word, held_size[chunk]) * len(origins) + _numbers(held["docs"])[at]
+        order = np.argsort(key, kind="stable")
+        key, times = key[order], _numbers(held["times"])[at][order]
+        new = _first_of_each(key)
+        times = np.add.reduceat(times, new) if len(new) else times
+        word, doc = np.divmod(key[new], len(origins))
 
+        data, first = text_bytes(text.dictionary)
+        part = (byte_codes(data, first[:-1], first[1:]) % np.uint64(parts)).astype(np.int64) if len(data) else np.zeros(len(text.dictionary), np.int64)
+        order = np.lexsort((word, origin[doc], part[word]))
+        word, place, times = word[order], origin[doc][order], times[order]
+        new = _first_of_each(word, place)
+        docs = np.diff(np.append(new, len(word)))
+        times = np.add.reduceat(times, new) if len(new) else times
+        word, place = word[new], place[new]
+        row = _first_of_each(part[word], place)
+        ends = np.append(row[1:], len(word))[: len(row)]
+        lang, source = (pa.array([p[k] for p in places], pa.string()).take(pa.array(place[row])) for k in (0, 1))
+        return pa.table({"lang": lang, "source": source, "part": pa.array(part[word][row], pa.int32()),
+                         "words": _joined(text.dictionary.take(pa.array(word)), ends), "docs": _packed(docs, ends), "times": _packed(times, ends)})
 
-def term_counts(docs: DataFrame) -> DataFrame:
+    return run
+
+
+def _keep_words(least_docs: int) -> Callable[[pa.Table], pa.Table]:
+    """Words of a language that enough of its documents hold, with their counts by source."""
+
+    def run(table: pa.Table) -> pa.Table:
+        text, n = _texts(table["words"])
+        word, source = text.indices.to_numpy().astype(np.int64), table["source"].combine_chunks().dictionary_encode()
+        place = np.repeat(source.indices.to_numpy(), n)
+        docs, times = _numbers(table["docs"]), _numbers(table["times"])
+        lang_docs, lang_n = (np.bincount(word, x, len(text.dictionary)).astype(np.int64) for x in (docs, times))
+        own = lang_docs[word] >= least_docs
+        group, back = np.unique(word[own] * len(source.dictionary) + place[own], return_inverse=True)
+        word, place = np.divmod(group, len(source.dictionary))
+        return pa.table({
+            "lang": pa.array([table["lang"][0].as_py()] * len(group), pa.string()), "source": source.dictionary.take(pa.array(place)),
+            "term": text.dictionary.take(pa.array(word)).cast(pa.string()),
+            **{k: np.bincount(back, x[own], len(group)).astype(np.int64) for k, x in (("n_docs", docs), ("n", times))}, "lang_n": lang_n[word]})
+
+    return run
+
+
+def term_counts(docs: DataFrame, least_docs: int = 1) -> DataFrame:
     """Words of the texts of ``docs`` (text, lang, source), by language and source.
 
-    Returns lang, source, term, n_docs (documents that hold the word) and n (its
-    occurrences). Words are runs of letters, lower-cased in A-Z. A row with a
-    null term tells the number of all documents of each source, those without
-    words included. Null texts, languages and sources count as empty.
+    Returns lang, source, term, n_docs (documents that hold the word), n (its
+    occurrences) and lang_n (those in the whole language), for words that
+    ``least_docs`` documents of the language hold. Words are runs of letters,
+    lower-cased in A-Z. Null texts, languages and sources count as empty.
     """
-    spark = docs.sparkSession
+    spark, parts = docs.sparkSession, default_buckets(docs)
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     path = new_run_dir(spark, "held-chunks")
-    texts.mapInArrow(_held_chunks, _HELD).write.option("compression", "zstd").parquet(path)
+    texts.mapInArrow(_hold_chunks(parts), _HELD).write.option("compression", "zstd").parquet(path)
     held = spark.read.schema(_HELD).parquet(path)
-    cut = held.select("chunk").where("chunk IS NOT NULL").distinct()
-    cut = cut.select("chunk", F.regexp_extract_all("chunk", F.lit(_WORD), F.lit(0)).alias("words")).where(F.size("words") > 0)
-    found = held.where("chunk IS NOT NULL").join(cut, "chunk").select("block", "words", "docs", "times", "origins")
-    described = held.where("chunk IS NULL").select("block", F.lit(None).cast("array<string>").alias("words"), "docs", "times", "origins")
-    counted = found.unionByName(described).groupBy("block").applyInArrow(_add_words, "lang string, source string, term string, n_docs long, n long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n"))
+    cut = held.where("chunks IS NOT NULL").select("block", "part", "chunks").groupBy("part").applyInArrow(_cut_chunks, _CUT)
+    counted = held.drop("chunks").groupBy("block").cogroup(cut.groupBy("block")).applyInArrow(_add_words(parts), _ADDED)
+    return counted.groupBy("lang", "part").applyInArrow(_keep_words(least_docs), _COUNTED)
 
 
 def _share(count: Column, total: Column, kept: Column) -> Column:
@@ -189,17 +272,15 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "term-counts")
-    term_counts(docs).write.parquet(path)
-    counts = spark.read.schema("lang string, source string, term string, n_docs long, n long").parquet(path)
-    kept = counts.where("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("lang_n")).where(F.col("n_docs") >= least_docs)
-    path = new_run_dir(spark, "kept-terms")
-    counts.where("term IS NOT NULL").join(kept.drop("n_docs"), ["lang", "term"]).write.parquet(path)
-    terms = spark.read.schema("lang string, term string, source string, n_docs long, n long, lang_n long").parquet(path)
-
-    langs = terms.groupBy("lang").agg(F.countDistinct("term").alias("kept"), F.sum("n").alias("lang_total"))
+    term_counts(docs, least_docs).write.parquet(path)
+    terms = spark.read.schema(_COUNTED).parquet(path)
+
+    langs = terms.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_n").alias("lang_total"))
     totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = counts.where("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-    sources = sources.fillna(0, ["total", "kept", "lang_total"])
+    sources = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
+    path = new_run_dir(spark, "sources")
+    sources.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "kept", "lang_total"]).write.parquet(path)
+    sources = spark.read.schema("lang string, source string, total long, kept long, lang_total long").parquet(path)
     shares = terms.join(sources, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("kept")))
 
     # Words are compared in parts of bounded size; each part has all sources, with the share of an unused word.

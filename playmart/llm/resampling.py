@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.counts import SLICED, added, sliced
 from playmart.llm.words import ALPHANUMERIC, Words, chunks, spaced_words, split_words
 from playmart.session import new_run_dir
 
 #: Longer features are hashed one by one.
 SIDE_BY_SIDE = 64
+_COUNTED = "bucket int, n long"
 _WEIGHED = "doc_id long, n_words long, n_features long, weight long"
 
 
@@ -67,6 +67,11 @@ def _features(words: Words, longest: int, buckets: int) -> Iterator[tuple[np.nda
         yield crc32s(words.data, words.start[at], words.end[at + n - 1]) % np.uint32(buckets), at, row[at]
 
 
+def _filled(total: np.ndarray) -> pa.RecordBatch:
+    bucket = np.flatnonzero(total)
+    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(total[bucket])], names=["bucket", "n"])
+
+
 def _count_lines(longest: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Features of distinct lines, each times the line's occurrences."""
 
@@ -77,7 +82,7 @@ def _count_lines(longest: int, buckets: int) -> Callable[[Iterator[pa.RecordBatc
                 times = chunk["n"].to_numpy()
                 for bucket, _, row in _features(split_words(chunk["text"], ALPHANUMERIC, fold=True), longest, buckets):
                     np.add.at(total, bucket, times[row])
-        yield from sliced(total)
+        yield _filled(total)
 
     return run
 
@@ -97,7 +102,7 @@ def _count_crossings(longest: int, buckets: int) -> Callable[[Iterator[pa.Record
                     last = np.arange(n - 1, len(line))
                     last = last[(line[last] != line[last - n + 1]) & (row[last] == row[last - n + 1])]
                     total += np.bincount(crc32s(words.data, words.start[last - n + 1], words.end[last]) % np.uint32(buckets), minlength=buckets)
-        yield from sliced(total)
+        yield _filled(total)
 
     return run
 
@@ -109,10 +114,13 @@ def feature_counts(docs: DataFrame, longest: int = 1, buckets: int = 10_000) ->
     texts have no words.
     """
     lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).groupBy("text").agg(F.count("*").alias("n"))
-    counts = lines.mapInArrow(_count_lines(longest, buckets), SLICED)
+    counts = lines.mapInArrow(_count_lines(longest, buckets), _COUNTED)
     if longest > 1:
-        counts = counts.unionByName(docs.select("text").mapInArrow(_count_crossings(longest, buckets), SLICED))
-    return added(counts, buckets)
+        counts = counts.unionByName(docs.select("text").mapInArrow(_count_crossings(longest, buckets), _COUNTED))
+    total = np.zeros(buckets, np.int64)
+    for r in counts.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        total[r.bucket] = r.n
+    return total
 
 
 def gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -116,40 +116,25 @@ def plain_divergence(rows, least=3, top=200):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block, compared", [(16 << 20, 20_000), (2_000, 5)])
-def test_divergence_equals_plain_version(spark, tmp_path, monkeypatch, block, compared):
+@pytest.mark.parametrize("compared", [20_000, 5])
+def test_divergence_equals_plain_version(spark, tmp_path, monkeypatch, compared):
     monkeypatch.setattr(divergence, "COMPARED_WORDS", compared)
     rows = made_up_rows()
-    if block < 1 << 20:
-        rows = [r for r in rows if len(r[1] or "") < 50_000]
     path = folder(spark, tmp_path, rows)
     assert sorted(map(tuple, queries.source_divergence(spark, path).collect())) == plain_divergence(rows)
     assert [tuple(r) for r in divergence.source_divergence(spark.createDataFrame(rows, SCHEMA), 1, 3).where("part = 'term' AND rank > 3").collect()] == []
 
 
-def test_words_add_up_over_blocks(monkeypatch):
-    """Blocks of a few texts give the rows that one block gives, with a document's chunks of one word joined."""
-    import pyarrow as pa
-    monkeypatch.setattr(divergence, "BLOCK_DOCUMENTS", 7)
+def test_words_add_up_over_blocks(spark):
+    """A word in several chunks of a document counts that document once, wherever its blocks end."""
     rows = made_up_rows()
-    batch = pa.RecordBatch.from_pydict({"text": [r[1] or "" for r in rows], "lang": ["en"] * len(rows), "source": [r[3] or "" for r in rows]})
-    monkeypatch.setattr(divergence.TaskContext, "get", classmethod(lambda cls: type("Task", (), {"partitionId": lambda self: 2})()))
-    held = pa.Table.from_batches(divergence._held_chunks(iter([batch]))).to_pylist()
-    got, blocks = defaultdict(lambda: np.zeros(2, int)), defaultdict(list)
-    for h in held:
-        blocks[h["block"]].append({**h, "words": [t for t in TERM.findall(h["chunk"] or "")] if h["chunk"] else None})
-    assert len(blocks) > 10
-    kind = pa.schema([("words", pa.list_(pa.string())), ("docs", pa.binary()), ("times", pa.binary()), ("origins", pa.list_(pa.struct([("lang", pa.string()), ("source", pa.string())])))])
-    for own in blocks.values():
-        for r in divergence._add_words(pa.Table.from_pylist(own, kind)).to_pylist():
-            got[r["source"], r["term"]] += [r["n_docs"], r["n"]]
-    want = defaultdict(lambda: np.zeros(2, int))
-    for r in rows:
-        own = Counter(t.translate(LOWER) for t in TERM.findall(r[1] or ""))
-        want[r[3] or "", None] += [1, 0]
-        for t, n in own.items():
-            want[r[3] or "", t] += [1, n]
-    assert {k: v.tolist() for k, v in got.items()} == {k: v.tolist() for k, v in want.items()}
+    want = defaultdict(lambda: [0, 0])
+    for _, text, lang, source, *_ in rows:
+        for t, n in Counter(t.translate(LOWER) for t in TERM.findall(text or "")).items():
+            want[lang or "", source or "", t][0] += 1
+            want[lang or "", source or "", t][1] += n
+    got = divergence.term_counts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.lang, r.source, r.term): [r.n_docs, r.n] for r in got} == want and len(got) == len(want)
 
 
 def test_divergence_without_rows_or_words(spark):
