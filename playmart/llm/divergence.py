@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.words import SPACED, Words, byte_codes, chunks, spaced_words, split_words, text_bytes
-from playmart.operators.keys import default_buckets
 from playmart.session import new_run_dir
 
 #: Text of one block of documents; a longer document is a block of its own.
 BLOCK_BYTES = 16 << 20
 BLOCK_DOCUMENTS = 1 << 16
+#: Text whose chunks, and then words, one task sees together: a part of the hash range for each such amount.
+PART_BYTES = 16 << 20
 #: Words whose shares are compared at once, for all sources of a language.
 COMPARED_WORDS = 20_000
 #: Shares are whole billionths.
@@ -37,8 +38,9 @@ LETTERS = np.zeros(256, bool)
 LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 _HELD = "block long, part int, chunks string, sizes binary, docs binary, times binary, origins array<struct<lang string, source string>>"
+_ORIGINS = pa.list_(pa.struct([("lang", pa.string()), ("source", pa.string())]))
 _CUT = "block long, part int, words string, sizes binary"
-_ADDED = "lang string, source string, part int, words string, docs binary, times binary"
+_ADDED = "part int, words string, places binary, docs binary, times binary, origins array<struct<lang string, source string>>"
 _COUNTED = "lang string, source string, term string, n_docs long, n long, lang_n long"
 
 
@@ -117,12 +119,11 @@ class _Block:
         held_ends = np.append(new, len(code))[ends]
         known, at = np.unique(np.concatenate([c for c, _ in self.known]), return_index=True)
         text = pa.concat_arrays([t for _, t in self.known]).take(pa.array(at[np.searchsorted(known, code[new])]))
-        origin = pa.list_(pa.struct([("lang", pa.string()), ("source", pa.string())]))
         one = lambda array: pa.concat_arrays([array, pa.nulls(1, array.type)])
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(cut) + 1, self.number)), pa.array(np.append(part[new][cut], -1), pa.int32()), one(_joined(text, ends)),
              one(_packed(np.diff(np.append(new, len(code))), ends)), one(_packed(doc, held_ends)), one(_packed(times, held_ends)),
-             pa.concat_arrays([pa.nulls(len(cut), origin), pa.array([self.origins], origin)])],
+             pa.concat_arrays([pa.nulls(len(cut), _ORIGINS), pa.array([self.origins], _ORIGINS)])],
             names=["block", "part", "chunks", "sizes", "docs", "times", "origins"])
 
 
@@ -164,8 +165,8 @@ def _add_words(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         held = held.filter(pc.is_null(held["origins"])).sort_by("part")
         cut = cut.sort_by("part")
         if not held.num_rows:
-            return pa.table({"lang": pa.array([], pa.string()), "source": pa.array([], pa.string()), "part": pa.array([], pa.int32()),
-                             "words": pa.array([], pa.string()), "docs": pa.array([], pa.binary()), "times": pa.array([], pa.binary())})
+            return pa.table({"part": pa.array([], pa.int32()), "words": pa.array([], pa.string()), **{k: pa.array([], pa.binary()) for k in ("places", "docs", "times")},
+                             "origins": pa.array([], _ORIGINS)})
         # A part without any word is one empty text.
         cut_sizes = [np.frombuffer(x, np.uint32).astype(np.int64) for x in cut["sizes"].to_pylist()]
         text, n = _texts(cut["words"])
@@ -184,37 +185,44 @@ def _add_words(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
         data, first = text_bytes(text.dictionary)
         part = (byte_codes(data, first[:-1], first[1:]) % np.uint64(parts)).astype(np.int64) if len(data) else np.zeros(len(text.dictionary), np.int64)
-        order = np.lexsort((word, origin[doc], part[word]))
+        order = np.lexsort((origin[doc], word, part[word]))
         word, place, times = word[order], origin[doc][order], times[order]
         new = _first_of_each(word, place)
         docs = np.diff(np.append(new, len(word)))
         times = np.add.reduceat(times, new) if len(new) else times
         word, place = word[new], place[new]
-        row = _first_of_each(part[word], place)
+        row = _first_of_each(part[word])
         ends = np.append(row[1:], len(word))[: len(row)]
-        lang, source = (pa.array([p[k] for p in places], pa.string()).take(pa.array(place[row])) for k in (0, 1))
-        return pa.table({"lang": lang, "source": source, "part": pa.array(part[word][row], pa.int32()),
-                         "words": _joined(text.dictionary.take(pa.array(word)), ends), "docs": _packed(docs, ends), "times": _packed(times, ends)})
+        return pa.table({
+            "part": pa.array(part[word][row], pa.int32()), "words": _joined(text.dictionary.take(pa.array(word)), ends),
+            "places": _packed(place, ends), "docs": _packed(docs, ends), "times": _packed(times, ends),
+            "origins": pa.array([[{"lang": a, "source": b} for a, b in places]] * len(row), _ORIGINS)})
 
     return run
 
 
 def _keep_words(least_docs: int) -> Callable[[pa.Table], pa.Table]:
-    """Words of a language that enough of its documents hold, with their counts by source."""
+    """Words that enough documents of a language hold, with their counts by source."""
 
     def run(table: pa.Table) -> pa.Table:
         text, n = _texts(table["words"])
-        word, source = text.indices.to_numpy().astype(np.int64), table["source"].combine_chunks().dictionary_encode()
-        place = np.repeat(source.indices.to_numpy(), n)
-        docs, times = _numbers(table["docs"]), _numbers(table["times"])
-        lang_docs, lang_n = (np.bincount(word, x, len(text.dictionary)).astype(np.int64) for x in (docs, times))
-        own = lang_docs[word] >= least_docs
-        group, back = np.unique(word[own] * len(source.dictionary) + place[own], return_inverse=True)
-        word, place = np.divmod(group, len(source.dictionary))
+        known: dict[tuple[str, str], int] = {}
+        own = [np.array([known.setdefault((o["lang"], o["source"]), len(known)) for o in origins]) for origins in table["origins"].to_pylist()]
+        start = np.cumsum([0, *map(len, own)])[:-1]
+        place = np.concatenate(own)[_numbers(table["places"]) + np.repeat(start, n)]
+        number: dict[str, int] = {}
+        lang = np.array([number.setdefault(a, len(number)) for a, _ in known])
+        word, docs, times = text.indices.to_numpy().astype(np.int64), _numbers(table["docs"]), _numbers(table["times"])
+        term = word * len(number) + lang[place]
+        lang_docs, lang_n = (np.bincount(term, x, len(text.dictionary) * len(number)).astype(np.int64) for x in (docs, times))
+        kept = lang_docs[term] >= least_docs
+        group, back = np.unique(word[kept] * len(known) + place[kept], return_inverse=True)
+        word, place = np.divmod(group, len(known))
+        names = [pa.array([o[k] for o in known], pa.string()).take(pa.array(place)) for k in (0, 1)]
         return pa.table({
-            "lang": pa.array([table["lang"][0].as_py()] * len(group), pa.string()), "source": source.dictionary.take(pa.array(place)),
-            "term": text.dictionary.take(pa.array(word)).cast(pa.string()),
-            **{k: np.bincount(back, x[own], len(group)).astype(np.int64) for k, x in (("n_docs", docs), ("n", times))}, "lang_n": lang_n[word]})
+            "lang": names[0], "source": names[1], "term": text.dictionary.take(pa.array(word)).cast(pa.string()),
+            **{k: np.bincount(back, x[kept], len(group)).astype(np.int64) for k, x in (("n_docs", docs), ("n", times))},
+            "lang_n": lang_n[word * len(number) + lang[place]]})
 
     return run
 
@@ -227,14 +235,15 @@ def term_counts(docs: DataFrame, least_docs: int = 1) -> DataFrame:
     ``least_docs`` documents of the language hold. Words are runs of letters,
     lower-cased in A-Z. Null texts, languages and sources count as empty.
     """
-    spark, parts = docs.sparkSession, default_buckets(docs)
+    spark = docs.sparkSession
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // PART_BYTES
     path = new_run_dir(spark, "held-chunks")
     texts.mapInArrow(_hold_chunks(parts), _HELD).write.option("compression", "zstd").parquet(path)
     held = spark.read.schema(_HELD).parquet(path)
     cut = held.where("chunks IS NOT NULL").select("block", "part", "chunks").groupBy("part").applyInArrow(_cut_chunks, _CUT)
     counted = held.drop("chunks").groupBy("block").cogroup(cut.groupBy("block")).applyInArrow(_add_words(parts), _ADDED)
-    return counted.groupBy("lang", "part").applyInArrow(_keep_words(least_docs), _COUNTED)
+    return counted.groupBy("part").applyInArrow(_keep_words(least_docs), _COUNTED)
 
 
 def _share(count: Column, total: Column, kept: Column) -> Column:

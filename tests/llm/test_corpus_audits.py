@@ -125,8 +125,9 @@ def test_divergence_equals_plain_version(spark, tmp_path, monkeypatch, compared)
     assert [tuple(r) for r in divergence.source_divergence(spark.createDataFrame(rows, SCHEMA), 1, 3).where("part = 'term' AND rank > 3").collect()] == []
 
 
-def test_words_add_up_over_blocks(spark):
-    """A word in several chunks of a document counts that document once, wherever its blocks end."""
+def test_words_add_up_over_blocks(spark, monkeypatch):
+    """A word in several chunks of a document counts that document once, however many parts there are."""
+    monkeypatch.setattr(divergence, "PART_BYTES", 20_000)
     rows = made_up_rows()
     want = defaultdict(lambda: [0, 0])
     for _, text, lang, source, *_ in rows:
