@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions.text import strict_int
-from playmart.functions.time import epoch_ms_to_utc_date, week_start
+from playmart.functions.time import epoch_ms_to_timestamp, epoch_ms_to_utc_date, int_div, week_start
+from playmart.operators.funnel import ordered_steps
+from playmart.operators.overlaps import overlaps
 from playmart.operators.ranking import latest_per_key
 from playmart.operators.sequence import time_bucket, with_previous
 from playmart.plans.star import build_users_latest, events_stage_of
@@ -164,6 +166,32 @@ def upsert_known_users_from(known: DataFrame, latest: DataFrame) -> DataFrame:
     return fresh.unionByName(kept)
 
 
+def upgrade_funnel_from(events_stage: DataFrame) -> DataFrame:
+    """Per week of a free listener's first advert: how many saw one, then opened the upgrade page, then upgraded."""
+    steps = ordered_steps(events_stage, "user_id", "ts", [
+        ("saw", (F.col("page") == "Roll Advert") & (F.col("level") == "free")),
+        ("opened", F.col("page") == "Upgrade"),
+        ("upgraded", F.col("page") == "Submit Upgrade")])
+    return steps.groupBy(week_start(epoch_ms_to_utc_date("saw")).alias("week_start")).agg(
+        F.count("*").alias("saw_advert"), F.count("opened").alias("opened_upgrade"), F.count("upgraded").alias("upgraded"))
+
+
+def concurrent_plays_from(events_stage: DataFrame) -> DataFrame:
+    """Per listener: the most songs played at once, since when, and for how many seconds two or more played.
+
+    A play runs for the whole seconds of its length. Events delivered again
+    are one play.
+    """
+    length = F.col("length")
+    plays = play_events(events_stage).where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & (length >= 1) & (length < float("inf")))
+    plays = plays.select("user_id", "session_id", "artist", "song", int_div(F.col("ts"), 1000).alias("start"),
+                         F.floor(length).cast("long").alias("seconds")).distinct()
+    found = overlaps(plays.withColumn("end", F.col("start") + F.col("seconds")), "user_id", "start", "end")
+    return found.select("user_id", F.col("peak").alias("peak_plays"), epoch_ms_to_timestamp(F.col("peak_at") * 1000).alias("peak_at"),
+                        F.col("overlap").alias("overlap_seconds"))
+
+
 # ---------------------------------------------------------------- by folder
 
 
@@ -203,6 +231,14 @@ def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return song_transitions_from(events_stage_of(spark, folder))
 
 
+def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return upgrade_funnel_from(events_stage_of(spark, folder))
+
+
+def concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return concurrent_plays_from(events_stage_of(spark, folder))
+
+
 def session_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
     return session_gap_summary_from(events_stage_of(spark, folder))
 
@@ -275,3 +311,25 @@ q AS (SELECT artist, song,
   WINDOW w AS (PARTITION BY user_id, session_id ORDER BY ts, item_in_session, artist, song))
 SELECT pa AS from_artist, ps AS from_song, artist AS to_artist, song AS to_song, count(*) AS transitions
 FROM q WHERE pa IS NOT NULL GROUP BY 1, 2, 3, 4"""
+UPGRADE_FUNNEL_SQL = _EVENTS + """, saw AS (
+  SELECT user_id, min(ts) AS saw FROM events_stage
+  WHERE page = 'Roll Advert' AND level = 'free' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1
+), opened AS (
+  SELECT user_id, saw, (SELECT min(ts) FROM events_stage e WHERE e.user_id = s.user_id AND page = 'Upgrade' AND ts > saw) AS opened
+  FROM saw s
+), upgraded AS (
+  SELECT *, (SELECT min(ts) FROM events_stage e WHERE e.user_id = o.user_id AND page = 'Submit Upgrade' AND ts > opened) AS upgraded
+  FROM opened o
+)
+SELECT CAST(date_trunc('week', CAST(make_timestamp(saw * 1000) AS DATE)) AS DATE) AS week_start, count(*) AS saw_advert,
+       count(opened) AS opened_upgrade, count(upgraded) AS upgraded FROM upgraded GROUP BY 1"""
+# Counts every second of every play.
+CONCURRENT_PLAYS_SQL = _EVENTS + """, plays AS (
+  SELECT DISTINCT user_id, session_id, artist, song, ts // 1000 AS start, CAST(floor(length) AS BIGINT) AS seconds
+  FROM events_stage WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL AND isfinite(length) AND length >= 1
+), running AS (
+  SELECT user_id, second, count(*) AS n
+  FROM (SELECT user_id, unnest(range(start, start + seconds)) AS second FROM plays) GROUP BY 1, 2
+), tops AS (SELECT user_id, max(n) AS peak, count(*) FILTER (WHERE n >= 2) AS shared FROM running GROUP BY 1)
+SELECT user_id, peak AS peak_plays, make_timestamp(min(second) * 1000000) AS peak_at, any_value(shared) AS overlap_seconds
+FROM tops JOIN running USING (user_id) WHERE n = peak GROUP BY 1, 2"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,6 +129,25 @@ def inactive_known_users_from(known: DataFrame, events_stage: DataFrame) -> Data
         .join(seen, "user_id", "left_anti")
 
 
+def orphan_key_audit_from(songs: DataFrame, artists: DataFrame, users: DataFrame,
+                          time: DataFrame, songplays: DataFrame) -> DataFrame:
+    """Key values that no row of their dimension holds, with the rows that refer to them.
+
+    Rows are counted by value before the dimension is asked, so a value that
+    very many rows share is looked up once.
+    """
+    tables_ = {"songplays": songplays, "songs": songs}
+    refers = [("songplays", "song_id", songs), ("songplays", "artist_id", artists), ("songplays", "user_id", users),
+              ("songplays", "start_time", time), ("songs", "artist_id", artists)]
+    parts = []
+    for table, column, dimension in refers:
+        text = F.date_format(column, "yyyy-MM-dd HH:mm:ss") if column == "start_time" else F.col(column).cast("string")
+        used = tables_[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(used.join(dimension.select(column), column, "left_anti").select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), text.alias("key_value"), "row_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- by folder
 
 
@@ -144,6 +165,13 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
                                     build_users(events), build_time(fact), fact)
 
 
+def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    events, songs_stage = events_stage_of(spark, folder), songs_stage_of(spark, folder)
+    fact = songplay_rows(events, songs_stage)
+    return orphan_key_audit_from(build_songs(songs_stage), build_artists(songs_stage),
+                                 build_users(events), build_time(fact), fact)
+
+
 def string_width_audit(spark: SparkSession, folder: str) -> DataFrame:
     return string_width_audit_from(events_stage_of(spark, folder), songs_stage_of(spark, folder))
 
@@ -238,3 +266,16 @@ SELECT 'users', CAST(user_id AS VARCHAR), count(*) FROM (
   SELECT DISTINCT user_id, first_name, last_name, gender, level FROM events_stage
   WHERE page = 'NextSong' AND user_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL)
 GROUP BY 2 HAVING count(*) > 1"""
+ORPHAN_KEY_AUDIT_SQL = "WITH " + SONGPLAY_ROWS_SQL + """,
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM songs_stage WHERE song_id IS NOT NULL AND artist_id IS NOT NULL),
+artists AS (SELECT DISTINCT artist_id FROM songs_stage WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL),
+users AS (SELECT DISTINCT user_id FROM events_stage
+  WHERE page = 'NextSong' AND user_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL)
+SELECT 'songplays' AS table_name, 'song_id' AS column_name, song_id AS key_value, count(*) AS row_count
+FROM songplay_rows WHERE song_id NOT IN (SELECT song_id FROM songs) GROUP BY 3
+UNION ALL SELECT 'songplays', 'artist_id', artist_id, count(*)
+FROM songplay_rows WHERE artist_id NOT IN (SELECT artist_id FROM artists) GROUP BY 3
+UNION ALL SELECT 'songplays', 'user_id', CAST(user_id AS VARCHAR), count(*)
+FROM songplay_rows WHERE user_id NOT IN (SELECT user_id FROM users) GROUP BY 3
+UNION ALL SELECT 'songs', 'artist_id', artist_id, count(*)
+FROM songs WHERE artist_id NOT IN (SELECT artist_id FROM artists) GROUP BY 3"""

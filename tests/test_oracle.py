@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from playmart.plans import activity, analytics, audits, catalog, graph, star
+from playmart.plans import activity, analytics, audits, catalog, graph, star, upkeep
 
 TABLES = ["listen_events", "song_catalog", "log_lines", "song_docs", "known_users"]
 
@@ -48,6 +48,10 @@ CASES = [
     (audits.match_duration_check, audits.MATCH_DURATION_CHECK_SQL),
     (audits.unmatched_plays, audits.UNMATCHED_PLAYS_SQL),
     (audits.inactive_known_users, audits.INACTIVE_KNOWN_USERS_SQL),
+    (audits.orphan_key_audit, audits.ORPHAN_KEY_AUDIT_SQL),
+    (upkeep.erase_closed_accounts, upkeep.ERASE_CLOSED_ACCOUNTS_SQL),
+    (activity.upgrade_funnel, activity.UPGRADE_FUNNEL_SQL),
+    (activity.concurrent_plays, activity.CONCURRENT_PLAYS_SQL),
     (activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
     (activity.page_counts_by_level, activity.PAGE_COUNTS_BY_LEVEL_SQL),
     (activity.error_rate_daily, activity.ERROR_RATE_DAILY_SQL),
