@@ -8,6 +8,7 @@ Each Python worker encodes a piece once and looks up its ids afterwards.
 from __future__ import annotations
 
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,20 @@ def _unusual(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.unique(np.searchsorted(at, odd, side="right") - 1)
 
 
+def _put(held: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``held`` with ``more`` after its first ``used`` values; it doubles when it is full."""
+    while used + len(more) > len(held):
+        held = np.concatenate((held, np.zeros_like(held)))
+    held[used : used + len(more)] = more
+    return held
+
+
+def _merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of sorted codes and their numbers as one."""
+    where = np.searchsorted(one[0], other[0])
+    return np.insert(one[0], where, other[0]), np.insert(one[1], where, other[1])
+
+
 class TextEncoder:
     """Encodes texts by the tokenizer file at ``path``, without special tokens added."""
 
@@ -49,23 +64,32 @@ class TextEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.code = np.zeros(0, np.uint64)
-        self.at = np.zeros(0, np.int64)
-        self.size = np.zeros(0, np.int64)
+        # Sorted codes and piece numbers: many old ones, and a few new ones that join them now and then.
+        self.known = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
+        self.at, self.size, self.pieces = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64), 0
         self.flat, self.used = np.zeros(1 << 16, np.uint32), 0
 
-    def _learn(self, codes: np.ndarray, pieces: list[bytes]) -> None:
+    def _find(self, codes: np.ndarray) -> np.ndarray:
+        """The number of each piece, -1 for new ones."""
+        found = np.full(len(codes), -1)
+        for known, number in self.known:
+            if len(known):
+                where = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                found = np.where(known[where] == codes, number[where], found)
+        return found
+
+    def _learn(self, codes: np.ndarray, pieces: list[bytes]) -> np.ndarray:
         ids = self._ids([p.decode("utf-8", "replace") for p in pieces])
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        more = np.fromiter((x for i in ids for x in i), np.uint32, int(size.sum()))
-        while self.used + len(more) > len(self.flat):
-            self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
-        self.flat[self.used : self.used + len(more)] = more
-        where = np.searchsorted(self.code, codes)
-        self.code = np.insert(self.code, where, codes)
-        self.at = np.insert(self.at, where, self.used + np.cumsum(size) - size)
-        self.size = np.insert(self.size, where, size)
-        self.used += len(more)
+        more = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
+        number = np.arange(self.pieces, self.pieces + len(ids))
+        self.flat = _put(self.flat, self.used, more)
+        self.at = _put(self.at, self.pieces, self.used + np.cumsum(size) - size)
+        self.size = _put(self.size, self.pieces, size)
+        self.used, self.pieces = self.used + len(more), self.pieces + len(ids)
+        old, new = self.known[0], _merged(self.known[1], (codes, number))
+        self.known = [old, new] if len(new[0]) * 8 < len(old[0]) else [_merged(old, new), (codes[:0], number[:0])]
+        return number
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Bytes, start and end of each piece, its code, and the first piece of each row."""
@@ -83,18 +107,18 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, row after row, and the number of ids of each row."""
         data, start, end, code, first = self._pieces(texts)
-        if len(self.code) > REMEMBERED_PIECES:
+        if self.pieces > REMEMBERED_PIECES:
             self._forget()
         known, one, word = np.unique(code, return_index=True, return_inverse=True)
-        where = np.searchsorted(self.code, known)
-        new = np.flatnonzero(np.append(self.code, np.uint64(0))[where] != known) if len(self.code) else np.arange(len(known))
+        number = self._find(known)
+        new = np.flatnonzero(number < 0)
         if len(new):
             raw = data.tobytes()
-            self._learn(known[new], [raw[a:b] for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
-            where = np.searchsorted(self.code, known)
-        size = self.size[where][word]
+            number[new] = self._learn(known[new], [raw[a:b] for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
+        number = number[word]
+        size = self.size[number]
         total = np.concatenate(([0], np.cumsum(size)))
-        ids = self.flat[np.repeat(self.at[where][word] - total[:-1], size) + np.arange(total[-1])]
+        ids = self.flat[np.repeat(self.at[number] - total[:-1], size) + np.arange(total[-1])]
         counts = np.diff(total[first])
         odd = _unusual(data, np.concatenate(([0], np.cumsum(np.diff(text_bytes(texts)[1])))))
         if len(odd):

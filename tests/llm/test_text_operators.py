@@ -103,11 +103,26 @@ def test_near_duplicates_are_those_of_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("alone", [0, graph.LAST_LINKS])
+def test_components_of_a_long_chain(spark, monkeypatch, alone):
+    monkeypatch.setattr(graph, "LAST_LINKS", alone)
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {(r.node, r.component) for r in graph.components(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
 
 
+def test_components_of_random_links():
+    r = random.Random(2)
+    for size in (1, 30, 400):
+        links = [(r.randrange(size) * 7, r.randrange(size) * 7) for _ in range(size)]
+        want = {x: x for link in links for x in link}
+        while any(want[a] != want[b] for a, b in links):
+            for a, b in links:
+                want[a] = want[b] = min(want[a], want[b])
+        batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*links)], names=["a", "b"])
+        got = [x for rows in graph._finish(iter([batch, batch.slice(0, 0)])) for x in rows.to_pylist()]
+        assert {x["node"]: x["component"] for x in got} == want
+
+
 def test_repeated_passages_are_those_of_all_windows(docs, texts, empty):
     first, got = {}, {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
     for i, t in enumerate(texts):
