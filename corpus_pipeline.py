@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder) and returns what it keeps, with the
-columns of ``documents``; the last returns the pieces of the sequences.
+columns of ``documents``, whatever their names; the last returns the pieces of
+the sequences. Stages work on any columns beside doc_id, text and source. Null
+and empty texts are clean and have no copies; rows that share an id stay or go
+together as near duplicates; empty tables give empty results.
 ``run`` writes each stage's result below the session's shared folder and goes on from there, so a
 lost executor costs one stage at most.
 """
@@ -22,6 +25,16 @@ TOXIC = 0.5
 END_OF_TEXT = 50256
 
 
+def _private(docs: DataFrame) -> DataFrame:
+    """``docs`` with names of our own for all columns but id and text, which no operator's results can replace."""
+    return docs.withColumnsRenamed({c: f"own_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")})
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their names."""
+    return found.select(*[F.col(own).alias(c) for own, c in zip(_private(docs).columns, docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic, judged by their restored spelling.
 
@@ -32,7 +45,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     model, features = toxicity.learn(read_table(spark, folder, "documents"), labels)
     if not model.learned:
         return docs
-    return score(docs, model, features, keep_text=True).where(F.col("score") < TOXIC).select(docs.columns)
+    return _restored(score(_private(docs), model, features, keep_text=True).where(F.col("score") < TOXIC), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +56,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = decontamination.find_benchmark(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("hit_words") == 0).select(docs.columns)
+    found = decontamination.find_benchmark(_private(docs), read_table(spark, folder, "benchmark"))
+    return _restored(found.where(F.size("hit_words") == 0), docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with general terms for personal data and the words that disclose it."""
-    return privacy.sanitise(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, with general terms for personal data and the words that disclose it; ``n_chars`` follows the text."""
+    clean = _restored(privacy.sanitise(_private(docs)), docs)
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
