@@ -16,6 +16,8 @@ import pyarrow as pa
 from playmart.llm.words import SPACED, byte_codes, split_words, text_bytes
 
 REMEMBERED_PIECES = 1_500_000
+#: New words that are encoded as one text.
+LINES = 256
 
 # Lead bytes of white space beyond ASCII, control characters that some
 # patterns take for white space, and "<", which may open a special token.
@@ -58,6 +60,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = self._ids([" a"]) != self._ids(["a"])
+        self.line_end = self._ids(["\n"])[0]
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -78,15 +81,38 @@ class TextEncoder:
                 found = np.where(known[where] == codes, number[where], found)
         return found
 
-    def _learn(self, codes: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    def _encoded(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces and how many each has."""
         ids = self._ids([p.decode("utf-8", "replace") for p in pieces])
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        more = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
-        number = np.arange(self.pieces, self.pieces + len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum())), size
+
+    def _encoded_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for single words that each begin with a blank: a line end before the blank is an id of its own.
+
+        Words are encoded as lines of a few texts, as each text costs more than its words.
+        """
+        texts = [b"\n".join(pieces[k : k + LINES]).decode() for k in range(0, len(pieces), LINES)]
+        ids = np.fromiter(chain.from_iterable(x + self.line_end for x in self._ids(texts)), np.uint32)
+        ends = np.flatnonzero(ids == self.line_end[0])
+        if len(ends) != len(pieces):
+            return self._encoded(pieces)
+        return np.delete(ids, ends), np.diff(np.append(-1, ends)) - 1
+
+    def _learn(self, codes: np.ndarray, pieces: list[bytes], single: np.ndarray) -> np.ndarray:
+        """Number new pieces by their sorted codes; ``single`` marks single words after a blank."""
+        single = single & (self.keeps_blanks and len(self.line_end) == 1)
+        order = np.argsort(~single, kind="stable")
+        together = int(single.sum())
+        pieces = [pieces[k] for k in order.tolist()]
+        parts = [f(own) for f, own in ((self._encoded_together, pieces[:together]), (self._encoded, pieces[together:])) if own]
+        more, size = (np.concatenate(x) for x in zip(*parts))
+        number = np.empty(len(pieces), np.int64)
+        number[order] = np.arange(self.pieces, self.pieces + len(pieces))
         self.flat = _put(self.flat, self.used, more)
         self.at = _put(self.at, self.pieces, self.used + np.cumsum(size) - size)
         self.size = _put(self.size, self.pieces, size)
-        self.used, self.pieces = self.used + len(more), self.pieces + len(ids)
+        self.used, self.pieces = self.used + len(more), self.pieces + len(pieces)
         old, new = self.known[0], _merged(self.known[1], (codes, number))
         self.known = [old, new] if len(new[0]) * 8 < len(old[0]) else [_merged(old, new), (codes[:0], number[:0])]
         return number
@@ -99,8 +125,10 @@ class TextEncoder:
         data, at = text_bytes(texts)
         solid = SPACED[data]
         # A single blank between two solid bytes starts a piece; longer runs stay within one.
-        cut = np.flatnonzero(~solid[1:-1] & solid[:-2] & solid[2:]) + 1 if len(data) > 2 else np.zeros(0, np.int64)
-        start = np.union1d(cut, at[:-1][np.diff(at) > 0])
+        starts = np.zeros(len(data), bool)
+        starts[1:-1] = ~solid[1:-1] & solid[:-2] & solid[2:]
+        starts[at[:-1][np.diff(at) > 0]] = True
+        start = np.flatnonzero(starts)
         end = np.append(start[1:], len(data))[: len(start)]
         return data, start, end, byte_codes(data, start, end), np.searchsorted(start, at)
 
@@ -114,7 +142,10 @@ class TextEncoder:
         new = np.flatnonzero(number < 0)
         if len(new):
             raw = data.tobytes()
-            number[new] = self._learn(known[new], [raw[a:b] for a, b in zip(start[one[new]].tolist(), end[one[new]].tolist())])
+            own_start, own_end = start[one[new]], end[one[new]]
+            odd = np.concatenate(([0], np.cumsum(_SUSPECT[data] | ~SPACED[data])))
+            single = (data[own_start] == ord(" ")) & (odd[own_end] - odd[own_start] == 1) & (own_end - own_start > 1)
+            number[new] = self._learn(known[new], [raw[a:b] for a, b in zip(own_start.tolist(), own_end.tolist())], single)
         number = number[word]
         size = self.size[number]
         total = np.concatenate(([0], np.cumsum(size)))
