@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart import schemas
-from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.operators.keys import with_surrogate_key
 from playmart.operators.ranking import latest_per_key
 from playmart.operators.sequence import running_total, time_bucket, with_previous
 from playmart.sources import feeds
 from playmart.sources.staging import play_events
-from playmart.plans.star import match_songs
+from playmart.parts import PART, day_of, names
+from playmart.plans.star import songplay_rows
 
 DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 SESSION_GAP_MS = 1_800_000
+#: A user's latest play is the last one in this order.
+LATEST_ORDER = ["ts", "item_in_session", "level", "first_name", "last_name", "gender"]
 
 
 def log_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -45,9 +51,9 @@ def _batch_dir(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/batch_id={batch_id}"
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the same batch replaces them."""
-    df.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
+def _write_batch(df: DataFrame, table_dir: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows, in folders by the columns ``by``; a replay of the same batch replaces them."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(_batch_dir(table_dir, batch_id))
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
@@ -130,66 +136,73 @@ def dedup_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     )
 
 
-HOURLY = "window_start timestamp, plays bigint, late_dropped bigint"
+HOURLY = "window_start timestamp, plays bigint"
+LATE = "window_start timestamp, late_dropped bigint"
 
 
 def hourly_plays_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Plays per event-time UTC hour; a play more than a day older than its file's arrival is late.
+    """Plays per event-time UTC hour, each hour written once, when it can no longer change.
 
-    Each micro-batch appends its per-hour deltas (on-time plays and late
-    plays); :func:`hourly_plays` sums them.  An hour is closed once files
-    arriving more than 25 hours after its start have been seen, since no
-    on-time play can reach it after that.
+    A play more than a day older than its file's arrival is late and only
+    counted as such. Files come in order of arrival, so once one has arrived a
+    day after an hour's end, no later file can add to that hour: its count is
+    appended to ``closed``. Hours that are still open, little more than a day of
+    them, are carried from batch to batch in ``open``.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = feeds.parse_log_lines(df.select("path", "line_no", "line", F.col("received_at")))
         ok = parsed.where((F.col("_status") == F.lit(feeds.OK)) & (F.col("page") == F.lit("NextSong"))
                           & F.col("ts").isNotNull())
-        withr = ok.join(df.select("path", "received_at").distinct(), "path")
+        files = df.select("path", "received_at").distinct()
         # unix_millis and timestamp_millis work on instants, so neither
         # depends on the session time zone.
         late = F.col("ts") < F.unix_millis("received_at") - F.lit(DAY_MS)
-        hour = F.timestamp_millis(F.col("ts") - F.pmod(F.col("ts"), F.lit(3_600_000)))
-        deltas = withr.groupBy(hour.alias("window_start")).agg(
-            F.count_if(~late).alias("plays"), F.count_if(late).alias("late_dropped"))
-        _write_batch(deltas, out, batch_id)
+        hour = F.timestamp_millis(F.col("ts") - F.pmod(F.col("ts"), F.lit(HOUR_MS)))
+        counts = ok.join(files, "path").groupBy(hour.alias("window_start")).agg(
+            F.count_if(~late).alias("plays"), F.count_if(late).alias("late_dropped")).persist()
+        _write_batch(counts.where("late_dropped > 0").select("window_start", "late_dropped"), f"{out}/late", batch_id)
+
+        hours = counts.where("plays > 0").select("window_start", "plays")
+        before = _latest_version(spark, f"{out}/open", before=batch_id)
+        if before is not None:
+            hours = hours.unionByName(before).groupBy("window_start").agg(F.sum("plays").alias("plays"))
+        arrived = files.agg(F.max(F.unix_millis("received_at"))).first()[0] or 0
+        ended = F.unix_millis("window_start") + F.lit(HOUR_MS + DAY_MS) <= F.lit(arrived)
+        _write_batch(hours.where(ended), f"{out}/closed", batch_id)
+        _write_batch(hours.where(~ended), f"{out}/open", batch_id)
+        counts.unpersist()
 
     return _start(log_file_stream(spark, source, max_files_per_trigger), batch, checkpoint, "hourly_plays")
 
 
 def hourly_plays(spark: SparkSession, out: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    d = read_batches(spark, out, _parse_datatype_string(HOURLY))
-    return d.groupBy("window_start").agg(F.sum("plays").cast("long").alias("plays"),
-                                         F.sum("late_dropped").cast("long").alias("late_dropped"))
+    """All hours with a play so far: closed ones, open ones, and those with late plays alone."""
+    closed = read_batches(spark, f"{out}/closed", T._parse_datatype_string(HOURLY))
+    late = read_batches(spark, f"{out}/late", T._parse_datatype_string(LATE))
+    counts = closed.unionByName(_latest_version(spark, f"{out}/open")).unionByName(late, allowMissingColumns=True)
+    return counts.groupBy("window_start").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("plays", "late_dropped")])
 
 
 def latest_levels_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files_per_trigger: int = 1) -> StreamingQuery:
     """Keep each user's latest details current as files arrive.
 
-    Each micro-batch reduces its plays to one candidate per user (the same
-    ordering as the batch rule, as a struct maximum), merges them with the
-    previous version of the user table and writes the next version; a late
-    play with an older time never wins over a newer one.
+    A streaming maximum per user (the same ordering as the batch rule) lives in
+    the state store, and each micro-batch writes only the users it has plays
+    of. A late play with an older time never wins over a newer one.
     """
-    order = ["ts", "item_in_session", "level", "first_name", "last_name", "gender"]
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        parsed = feeds.parse_log_lines(df.select("path", "line_no", "line"))
-        plays = play_events(parsed.where(F.col("_status") == F.lit(feeds.OK))).where(
-            F.col("user_id").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-        cand = plays.select("user_id", *order)
-        previous = _latest_version(spark, out, before=batch_id)
-        if previous is not None:
-            cand = cand.unionByName(previous)
-        merged = latest_per_key(cand, "user_id", order, order)
-        _write_batch(merged, out, batch_id)
-
-    return _start(log_file_stream(spark, source, max_files_per_trigger), batch, checkpoint, "latest_levels")
+    lines = log_file_stream(spark, source, max_files_per_trigger)
+    parsed = feeds.parse_log_lines(lines.select("path", "line_no", "line"))
+    plays = play_events(parsed.where(F.col("_status") == F.lit(feeds.OK))).where(
+        F.col("user_id").isNotNull() & F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
+    latest = latest_per_key(plays, "user_id", LATEST_ORDER, LATEST_ORDER)
+    return _run(
+        latest.writeStream.queryName("latest_levels").option("checkpointLocation", checkpoint).outputMode("update")
+        .trigger(availableNow=True).foreachBatch(lambda df, batch_id: _write_batch(df, out, batch_id)).start()
+    )
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -220,10 +233,12 @@ def _latest_version(spark: SparkSession, out: str, before: int | None = None) ->
 
 
 def latest_levels(spark: SparkSession, out: str) -> DataFrame:
-    v = _latest_version(spark, out)
-    if v is None:
+    """The user table: of all versions of a user that batches wrote, the latest."""
+    ids = _committed_batches(spark, out)
+    if not ids:
         return spark.createDataFrame([], schemas.USERS)
-    return v.select(*schemas.USERS.fieldNames())
+    versions = spark.read.parquet(*[_batch_dir(out, i) for i in ids])
+    return latest_per_key(versions, "user_id", LATEST_ORDER, LATEST_ORDER).select(*schemas.USERS.fieldNames())
 
 
 def songplays_stream(spark: SparkSession, source: str, songs_stage: DataFrame, out: str, checkpoint: str,
@@ -232,41 +247,38 @@ def songplays_stream(spark: SparkSession, source: str, songs_stage: DataFrame, o
 
     Each micro-batch builds its distinct fact rows, removes rows already in
     the fact (an anti join on the eight columns, NULLs equal) and numbers
-    the rest from the stored maximum plus one.  A replayed batch first
-    drops its own earlier output, so ids already committed never change.
+    the rest from the first free id. The fact is stored by day, and a batch
+    reads only the days that it has plays of. A replayed batch replaces its own
+    earlier output, so ids already committed never change.
     """
-    cols = list(schemas.PLAY_COLUMNS)
+    cols = [PART, *schemas.PLAY_COLUMNS]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = feeds.parse_log_lines(df.select("path", "line_no", "line"))
-        plays = play_events(parsed.where(F.col("_status") == F.lit(feeds.OK)))
-        rows = match_songs(plays.select("ts", "user_id", "level", "session_id", "location", "user_agent",
-                                        "artist", "song"), songs_stage).select(
-            epoch_ms_to_timestamp("ts").alias("start_time"),
-            "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent").distinct()
-        existing = _committed_fact(spark, out, before=batch_id)
-        start = 0
+        rows = songplay_rows(parsed.where(F.col("_status") == F.lit(feeds.OK)), songs_stage)
+        rows = rows.withColumn(PART, day_of("start_time")).persist()
+        existing = _committed_fact(spark, out, batch_id, names(rows))
+        new = rows
         if existing is not None:
-            cond = None
-            for c in cols:
-                e = rows[c].eqNullSafe(existing[c])
-                cond = e if cond is None else cond & e
-            rows = rows.join(existing, cond, "left_anti")
-            top = existing.agg(F.max("songplay_id")).first()[0]
-            start = 0 if top is None else top + 1
-        keyed = with_surrogate_key(rows, "songplay_id", cols, start=start)
-        _write_batch(keyed.select(*schemas.SONGPLAYS.fieldNames()), out, batch_id)
+            new = rows.join(existing, reduce(lambda a, b: a & b, [rows[c].eqNullSafe(existing[c]) for c in cols]), "left_anti")
+        ids = _latest_version(spark, f"{out}/ids", before=batch_id)
+        start = 0 if ids is None else ids.first()["next_id"]
+        keyed = with_surrogate_key(new, "songplay_id", schemas.PLAY_COLUMNS, start=start)
+        _write_batch(keyed.select(*schemas.SONGPLAYS.fieldNames(), PART), out, batch_id, by=(PART,))
+        added = spark.read.schema(schemas.SONGPLAYS).parquet(_batch_dir(out, batch_id)).count()
+        _write_batch(spark.createDataFrame([(start + added,)], "next_id long"), f"{out}/ids", batch_id)
+        rows.unpersist()
 
     return _start(log_file_stream(spark, source, max_files_per_trigger), batch, checkpoint, "songplays")
 
 
-def _committed_fact(spark: SparkSession, out: str, before: int) -> DataFrame | None:
-    """Fact rows written by the micro-batches before ``before``."""
+def _committed_fact(spark: SparkSession, out: str, before: int, days: list[str]) -> DataFrame | None:
+    """Fact rows of ``days`` written by the micro-batches before ``before``; files of other days are not opened."""
     ids = [i for i in _committed_batches(spark, out) if i < before]
     if not ids:
         return None
-    return spark.read.option("basePath", out).parquet(*[_batch_dir(out, i) for i in ids]) \
-        .select(*schemas.SONGPLAYS.fieldNames())
+    fact = spark.read.schema(T.StructType([*schemas.SONGPLAYS.fields, T.StructField(PART, T.StringType())]))
+    return fact.option("basePath", out).parquet(*[_batch_dir(out, i) for i in ids]).where(F.col(PART).isin(days))
 
 
 def songplays(spark: SparkSession, out: str) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import os
 
+from playmart import schemas
 from playmart.streaming import logs
 
 HOUR = 3_600_000
@@ -58,3 +59,40 @@ def test_hourly_plays_late_rule(spark, tmp_path):
         dt.datetime(2026, 3, 1, 5): (0, 1),
         dt.datetime(2026, 3, 2, 5): (1, 0),
     }
+
+
+def test_each_hour_is_written_once_when_it_is_over(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    closed = lambda: sorted(tuple(r) for r in logs.read_batches(spark, f"{out}/closed", logs.T._parse_datatype_string(logs.HOURLY)).collect())
+    _deliver(src, "a.json", [_event(1, T0), _event(1, T0 + HOUR)], T0 + 2 * HOUR)
+    _deliver(src, "b.json", [_event(2, T0 + 5)], T0 + 24 * HOUR)
+    logs.hourly_plays_stream(spark, src, out, ck)
+    assert closed() == []  # another play of the first hour may still arrive in time
+    _deliver(src, "c.json", [_event(2, T0 + 6), _event(2, T0 + HOUR)], T0 + 25 * HOUR)
+    _deliver(src, "d.json", [_event(2, T0 + HOUR)], T0 + 40 * HOUR)
+    logs.hourly_plays_stream(spark, src, out, ck)
+    first, second = dt.datetime(2026, 3, 1, 0), dt.datetime(2026, 3, 1, 1)
+    assert closed() == [(first, 2), (second, 2)]
+    assert sorted(tuple(r) for r in logs.hourly_plays(spark, out).collect()) == [(first, 2, 1), (second, 2, 1)]
+
+
+def test_batches_write_changed_users_and_new_plays_only(spark, tmp_path):
+    src, levels, fact = str(tmp_path / "src"), str(tmp_path / "levels"), str(tmp_path / "fact")
+    songs = spark.createDataFrame([], schemas.SONGS_STAGE)
+
+    def run():
+        logs.latest_levels_stream(spark, src, levels, str(tmp_path / "ck1"))
+        logs.songplays_stream(spark, src, songs, fact, str(tmp_path / "ck2"))
+
+    _deliver(src, "a.json", [_event(1, T0 + 5000), _event(2, T0), _event(2, T0 + 24 * HOUR)], T0 + 25 * HOUR)
+    run()
+    before = {r.start_time: r.songplay_id for r in logs.songplays(spark, fact).where("user_id = 2").collect()}
+    _deliver(src, "b.json", [_event(2, T0 + 10, level="paid"), _event(2, T0, level="free"), _event(2, T0 + 48 * HOUR, level="paid")], T0 + 49 * HOUR)
+    run()
+    assert [r.user_id for r in spark.read.parquet(f"{levels}/batch_id=1").collect()] == [2]
+    assert {r.user_id: r.level for r in logs.latest_levels(spark, levels).collect()} == {1: "free", 2: "paid"}
+    assert spark.read.parquet(f"{fact}/batch_id=1").count() == 2  # one play of each new level and time
+    ids = {r.songplay_id for r in logs.songplays(spark, fact).collect()}
+    assert ids == set(range(5)) and set(before.values()) < ids
+    days = logs._committed_fact(spark, fact, 2, ["2026-03-03"])
+    assert days.count() == 1 and "PartitionFilters: [isnotnull(part" in days._jdf.queryExecution().toString()
