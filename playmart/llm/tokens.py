@@ -27,6 +27,11 @@ _WIDE_BLANKS = {0xC2: (b"\xc2\x85", b"\xc2\xa0"), 0xE1: (b"\xe1\x9a\x80",), 0xE3
                 0xE2: (*(b"\xe2\x80" + bytes([x]) for x in (*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF)), b"\xe2\x81\x9f")}
 
 
+_LETTER, _SIGN = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_SIGN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
+
 def _unusual(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Rows whose text may not be cut at ASCII white space alone."""
     found = np.flatnonzero(_SUSPECT[data])
@@ -61,6 +66,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = self._ids([" a"]) != self._ids(["a"])
         self.line_end = self._ids(["\n"])[0]
+        # Punctuation after a letter is then a piece of its own, and the word before it a known one.
+        self.cuts_signs = all(self._ids([f"a{x}"])[0] == sum(self._ids(["a", x]), []) for x in map(chr, np.flatnonzero(_SIGN)))
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -127,6 +134,8 @@ class TextEncoder:
         # A single blank between two solid bytes starts a piece; longer runs stay within one.
         starts = np.zeros(len(data), bool)
         starts[1:-1] = ~solid[1:-1] & solid[:-2] & solid[2:]
+        if self.cuts_signs:
+            starts[1:] |= _LETTER[data[:-1]] & _SIGN[data[1:]]
         starts[at[:-1][np.diff(at) > 0]] = True
         start = np.flatnonzero(starts)
         end = np.append(start[1:], len(data))[: len(start)]
