@@ -178,25 +178,37 @@ def test_language_model_prefers_target_text(spark, docs, texts, empty):
     assert language_model.cross_entropy_difference(empty, docs.select("doc_id")).count() == 0
 
 
-def test_language_model_tells_less_frequent_words_apart(spark):
-    """Made-up words: 1200 of equal frequency and ending, half of them only in target texts."""
-    rows = [(i, " ".join(f"w{(i % 2) * 600 + (i * 37 + k) % 600}xyz" for k in range(60))) for i in range(240)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.cross_entropy_difference(frame, frame.where("doc_id % 2 = 1 AND doc_id < 200")).collect()}
-    assert max(got[i].score for i in range(201, 240, 2)) < min(got[i].score for i in range(200, 240, 2))
-    words, pairs = Counter(), Counter()
-    target_words, target_pairs = Counter(), Counter()
+@pytest.mark.parametrize("part_tokens", [language_model.PART_TOKENS, 300])
+def test_language_model_equals_plain_version(spark, part_tokens):
+    """Made-up words: 1200 of equal frequency and ending, half of them only in target texts, and one in all texts."""
+    rows = [(i, "the the of " + " of the ".join(f"w{(i % 2) * 600 + (i * 37 + k) % 600}xyz" for k in range(60))) for i in range(240)]
+    rows += [(240, None), (3, "the same id of another text"), (None, "no id")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).checkpoint()
+    out = language_model.cross_entropy_difference(frame, frame.where("doc_id % 2 = 1 AND doc_id < 200"), part_tokens=part_tokens).collect()
+    got = {(r.doc_id, r.n_tokens): r for r in out}
+    assert len(out) == len(got) == len(rows)
+    assert max(got[i, 182].score for i in range(201, 240, 2)) < min(got[i, 182].score for i in range(200, 240, 2))
+    own_counts = []
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
     for i, t in rows:
-        own = ["", *t.split(), ""]
-        for w, p in [(words, pairs)] + [(target_words, target_pairs)] * (i % 2 == 1 and i < 200):
-            w.update(own[1:])
-            p.update(zip(own, own[1:]))
-    part = target_words.total() / words.total()
-    loss = lambda w, p, s, a, b: -math.log((p[a, b] * s + 50 * (w[b] * s + 1) / (target_words.total() + len(words))) / (w[a] * s + 50))
-    for i in (3, 200, 239):
-        own = ["", *rows[i][1].split(), ""]
-        want = [sum(loss(w, p, s, a, b) for a, b in zip(own, own[1:])) / 61 for w, p, s in ((target_words, target_pairs, 1), (words, pairs, part))]
-        assert np.allclose([got[i].target_loss, got[i].background_loss], want, atol=1e-4)
+        own = ["", *(t or "").split(), ""]
+        own_counts.append((own, Counter(own[1:]), Counter(zip(own, own[1:]))))
+        for k in range(1 + (i is not None and i % 2 == 1 and i < 200)):
+            words[k].update(own[1:])
+            pairs[k].update(own_counts[-1][2])
+    part, size = words[1].total() / words[0].total(), words[1].total() + len(words[0])
+    for (i, _), (own, mine, my_pairs) in zip(rows, own_counts):
+        for k, name, scale, taken in ((0, "background_loss", part, 1), (1, "target_loss", 1, i is not None and i % 2 == 1 and i < 200)):
+            w = lambda a: scale * (words[k][a] - taken * mine[a])
+            loss = [-math.log((scale * (pairs[k][a, b] - taken * my_pairs[a, b]) + 50 * (w(b) + 1) / size) / (w(a) + 50)) for a, b in zip(own, own[1:])]
+            assert math.isclose(got[i, len(loss)][name], sum(loss) / len(loss), abs_tol=1e-4)
+
+
+def test_language_model_judges_target_documents_like_others(spark):
+    """Made-up texts of one kind, each with a word of its own; half of them are the target."""
+    frame = spark.createDataFrame([(i, " ".join([*prose(i, 80), *[f"name{i}"] * 5])) for i in range(200)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.cross_entropy_difference(frame, frame.where("doc_id % 2 = 1")).collect()}
+    assert abs(np.mean([got[i] for i in range(1, 200, 2)]) - np.mean([got[i] for i in range(0, 200, 2)])) < 0.05
 
 
 def test_classifiers_find_held_out_rows(spark):
