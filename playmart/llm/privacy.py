@@ -1,14 +1,18 @@
 """Removing personal data, and words that give it away.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern.
-Each distinct value is a protected entity. The words of the documents that
-hold an entity are then weighed by information: how much of the entity's own
-information (the surprise of meeting it in a document) is known once the word
-has been read. This is their pointwise mutual information over all documents,
-as a share of the entity's. A word that discloses more than ``DISCLOSED`` of
-it, in at least ``SUPPORT`` documents of different content, is replaced by a
-general term wherever it occurs. Copies of a document are one content, so one
-that was merely copied gives no evidence.
+Each distinct value is a protected entity, and so are a mail domain, a kind of
+data and the fact that a document holds any at all: most values stand in one
+document only, but these recur. The words of the documents that hold an entity
+are then weighed by information: how much of the entity's own information (the
+surprise of meeting it in a document) is known once the word has been read. This
+is their pointwise mutual information over all documents, as a share of the
+entity's. A word that discloses more than ``DISCLOSED`` of it, in at least
+``SUPPORT`` documents of different content, is replaced by a general term
+wherever it occurs. Entities that stand for many values meet many words by
+chance, so what speaks for a word is lowered by ``DOUBT`` standard deviations
+there, which hardly matters for a word met often. Copies of a document are one
+content, so one that was merely copied gives no evidence.
 
 All of it is DataFrame expressions. The patterns are written so that they
 never try a stretch of text twice, whatever its length.
@@ -24,6 +28,7 @@ from playmart.session import new_run_dir
 
 DISCLOSED = 0.8
 SUPPORT = 3
+DOUBT = 1.64
 KINDS = ("email", "ip", "card", "phone", "term")
 
 PATTERNS = {
@@ -81,6 +86,12 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w.rlike(r"\p{L}")))
 
 
+#: What a document's spans disclose: each value, its mail domain, its kind, and that there is any.
+_ENTITIES = """array_distinct(flatten(transform(base, s -> array(
+    named_struct('name', s.value, 'many', false), named_struct('name', if(s.kind = 0, substring_index(s.value, '@', -1), ''), 'many', true),
+    named_struct('name', string(s.kind), 'many', true), named_struct('name', '', 'many', true)))))"""
+
+
 def disclosing_words(found: DataFrame) -> DataFrame:
     """(doc_id, terms): the words of each document that disclose a protected entity of the corpus.
 
@@ -88,16 +99,18 @@ def disclosing_words(found: DataFrame) -> DataFrame:
     """
     total = found.count()
     outside = F.aggregate("base", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(" ")))
-    held = found.where(F.size("base") > 0).select(F.array_distinct(F.transform("base", lambda s: s["value"])).alias("entities"), _words(outside).alias("words"), F.xxhash64("text").alias("content"))
-    held = held.select(F.explode("entities").alias("entity"), "words", "content")
-    entities = held.groupBy("entity").agg(F.count("*").alias("documents"), F.countDistinct("content").alias("contents"))
+    held = found.where(F.size("base") > 0).select(F.expr(_ENTITIES).alias("entities"), _words(outside).alias("words"), F.xxhash64("text").alias("content"))
+    held = held.groupBy("content").agg(F.count("*").alias("n"), F.any_value("entities").alias("entities"), F.any_value("words").alias("words")).checkpoint()
+    held = held.select(F.explode("entities").alias("entity"), "words", "n")
+    entities = held.groupBy("entity").agg(F.sum("n").alias("documents"), F.count("*").alias("contents"))
     entities = entities.where((F.col("contents") >= SUPPORT) & (F.col("documents") < total)).select("entity", "documents").checkpoint()
-    words = held.join(if_small(entities.select("entity")), "entity").select("entity", "content", F.explode("words").alias("term"))
-    pairs = words.groupBy("entity", "term", "content").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contents"))
+    words = held.join(if_small(entities.select("entity")), "entity").select("entity", "n", F.explode("words").alias("term"))
+    pairs = words.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contents"))
     pairs = pairs.where(F.col("contents") >= SUPPORT).join(if_small(entities), "entity").checkpoint()
     terms = found.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
     own = terms.join(if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("holders"))
-    share = F.log(F.col("together") * total / (F.col("holders") * F.col("documents"))) / F.log(F.lit(total) / F.col("documents"))
+    sure = F.col("together") * F.when(F.col("entity.many"), 1 - DOUBT / F.sqrt("contents")).otherwise(1)
+    share = F.log(sure * total / (F.col("holders") * F.col("documents"))) / F.log(F.lit(total) / F.col("documents"))
     chosen = pairs.join(own, "term").where(share > DISCLOSED).select("term").distinct().checkpoint()
     return terms.join(if_small(chosen), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 

@@ -278,3 +278,13 @@ def test_insults_written_apart_are_restored(spark):
     for text, word in [("what a l o s e r", "loser"), ("so s t u p 1 d", "stupid"), ("s t u p i d a l 0 s e r !", "loser")]:
         own, plain = find(pa.array([text, word]))
         assert np.isin(plain, own).any()
+
+
+def test_words_that_announce_personal_data_disclose(spark):
+    """Made-up people, each in one text only; a word that stands beside most of them, and one that met three by chance."""
+    rows = [(i, f"{' '.join(prose(i, 20))} {'passcode' if i % 10 else 'plain'} {'chance' if i < 3 else ''} person{i}@mail{i}.example.com") for i in range(60)]
+    rows += [(100 + i, " ".join(prose(i + 500, 40))) for i in range(1500)] + [(2000 + i, "take a chance") for i in range(2)] + [(3000, "a passcode = 77")]
+    got = {r.doc_id: r for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[3000].text == "a [term] = 77" and got[2000].text == "take a chance" and " chance " in got[1].text
+    assert all(("[term]" in got[i].text) == (i % 10 > 0) for i in range(60))
+    assert all(got[100 + i].text == rows[60 + i][1] for i in range(1500))
