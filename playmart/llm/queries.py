@@ -78,8 +78,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document, and the words that disclose it."""
     found = privacy.sanitise(read_table(spark, folder, "documents").select("doc_id", "text"))
-    count = {f"n_{kind}": F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long") for k, kind in enumerate(privacy.KINDS[:4])}
-    return found.select("doc_id", *[c.alias(n) for n, c in count.items()], F.sha2(privacy.spans_text("base"), 256).alias("base_sha256"), privacy.spans_text("spans").alias("spans"))
+    counts = [F.expr(f"size(filter(base, s -> s.kind = {k}))").cast("long").alias(f"n_{kind}") for k, kind in enumerate(privacy.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(privacy.spans_text("base"), 256).alias("base_sha256"), privacy.spans_text("spans").alias("spans"))
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:

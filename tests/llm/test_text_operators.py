@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import counts as counts_of
-from playmart.llm import (decontamination, graph, language_model, near_duplicates, nearest_vectors, packing, privacy,
+from playmart.llm import (decontamination, graph, language_model, near_duplicates, nearest_vectors, packing, privacy, queries,
                           repeated_passages, support_vectors, token_store, tokens, toxicity)
 
 WORDS = "red green blue stone river cloud light music paper house garden window silver copper".split()
@@ -288,3 +288,11 @@ def test_words_that_announce_personal_data_disclose(spark):
     assert got[3000].text == "a [term] = 77" and got[2000].text == "take a chance" and " chance " in got[1].text
     assert all(("[term]" in got[i].text) == (i % 10 > 0) for i in range(60))
     assert all(got[100 + i].text == rows[60 + i][1] for i in range(1500))
+
+
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Made-up numbers and addresses."""
+    rows = [(1, "card 4111111111111111"), (2, "1.2.3.4 a@b.example 5.6.7.8"), (3, "+1 (017) 555-7713"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone, r.spans) for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    assert got == {1: (0, 0, 1, 0, "card:5:21"), 2: (1, 2, 0, 0, "ip:0:7,email:8:19,ip:20:27"), 3: (0, 0, 0, 1, "phone:0:17"), 4: (0, 0, 0, 0, "")}
