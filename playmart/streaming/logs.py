@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +15,7 @@ from playmart.operators.ranking import latest_per_key
 from playmart.operators.sequence import running_total, time_bucket, with_previous
 from playmart.sources import feeds
 from playmart.sources.staging import play_events
-from playmart.parts import PART, day_of, names
+from playmart.parts import PART, day_of, day_of_ms, names
 from playmart.plans.star import songplay_rows
 
 DAY_MS = 86_400_000
@@ -272,53 +272,91 @@ def songplays_stream(spark: SparkSession, source: str, songs_stage: DataFrame, o
     return _start(log_file_stream(spark, source, max_files_per_trigger), batch, checkpoint, "songplays")
 
 
-def _committed_fact(spark: SparkSession, out: str, before: int, days: list[str]) -> DataFrame | None:
-    """Fact rows of ``days`` written by the micro-batches before ``before``; files of other days are not opened."""
-    ids = [i for i in _committed_batches(spark, out) if i < before]
+def _committed_days(spark: SparkSession, out: str, schema: T.StructType, before: int | None, days: list[str] | None) -> DataFrame | None:
+    """Rows stored by day, with their ``batch_id``, written by the micro-batches before ``before``; files of other days are not opened."""
+    ids = [i for i in _committed_batches(spark, out) if before is None or i < before]
     if not ids:
         return None
-    fact = spark.read.schema(T.StructType([*schemas.SONGPLAYS.fields, T.StructField(PART, T.StringType())]))
-    return fact.option("basePath", out).parquet(*[_batch_dir(out, i) for i in ids]).where(F.col(PART).isin(days))
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField(PART, T.StringType())])
+    stored = spark.read.schema(schema).option("basePath", out).parquet(*[_batch_dir(out, i) for i in ids])
+    return stored if days is None else stored.where(F.col(PART).isin(days))
+
+
+def _committed_fact(spark: SparkSession, out: str, before: int, days: list[str]) -> DataFrame | None:
+    return _committed_days(spark, out, schemas.SONGPLAYS, before, days)
 
 
 def songplays(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, schemas.SONGPLAYS)
 
 
-SESSION_PLAYS = "user_id int, ts bigint"
+SESSIONS = "user_id int, session_start bigint, session_end bigint, plays bigint"
 
 
-def session_plays_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Collect accepted plays (user, time) as files arrive, for gap-based sessions."""
+def session_windows_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                           max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Keep each user's gap-based sessions current as files arrive.
+
+    Sessions are stored by UTC day, cut at midnight. A micro-batch forms the
+    sessions of its own plays, joins them with the stored ones of the same users
+    and days, and writes those users' days anew; no other day is read and no
+    other user written. A late play thus moves only the sessions next to it.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = feeds.parse_log_lines(df.select("path", "line_no", "line"))
         plays = play_events(parsed.where(F.col("_status") == F.lit(feeds.OK))).where(
-            F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "ts")
-        _write_batch(plays, out, batch_id)
+            F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        own = gap_sessions(plays.withColumn(PART, day_of_ms("ts")), keys=("user_id", PART)).persist()
+        sessions, stored = own, _stored_sessions(spark, out, batch_id, names(own))
+        if stored is not None:
+            touched = stored.join(own.select("user_id", PART).distinct(), ["user_id", PART], "left_semi")
+            sessions = join_sessions(own.unionByName(touched), keys=("user_id", PART))
+        _write_batch(sessions, out, batch_id, by=(PART,))
+        own.unpersist()
+
+    return _start(log_file_stream(spark, source, max_files_per_trigger), batch, checkpoint, "session_windows")
+
+
+def _stored_sessions(spark: SparkSession, out: str, before: int | None = None, days: list[str] | None = None) -> DataFrame | None:
+    """The newest version of each user's day, from the micro-batches before ``before`` and for ``days`` alone if given."""
+    stored = _committed_days(spark, out, T._parse_datatype_string(SESSIONS), before, days)
+    if stored is None:
+        return None
+    newest = F.max("batch_id").over(Window.partitionBy("user_id", PART))
+    return stored.withColumn("_newest", newest).where("batch_id = _newest").drop("batch_id", "_newest")
 
-    return _start(log_file_stream(spark, source, max_files_per_trigger), batch, checkpoint, "session_plays")
 
+def join_sessions(sessions: DataFrame, gap_ms: int = SESSION_GAP_MS, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Make one session of all that overlap or lie at most ``gap_ms`` apart.
+
+    A day has room for few sessions, however many plays they hold, so a user's
+    fit one window.
+    """
+    rows = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(rows.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.when(ended.isNull() | (F.col("session_start") - ended > F.lit(gap_ms)), F.col("session_start"))
+    joined = sessions.withColumn("_opened", opened).withColumn("_opened", F.max("_opened").over(rows.rowsBetween(Window.unboundedPreceding, 0)))
+    return joined.groupBy(*keys, F.col("_opened").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("plays").alias("plays"))
 
-def gap_sessions(plays: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+
+def gap_sessions(plays: DataFrame, gap_ms: int = SESSION_GAP_MS, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Sessions by inactivity gap: a play starts a session when the user's previous play is
-    more than ``gap_ms`` earlier.  Returns (user_id, session_start, session_end, plays).
+    more than ``gap_ms`` earlier.  Returns the keys, session_start, session_end and plays.
 
-    Late plays are simply more rows: the sessions are recomputed from all plays
-    received so far, so a late play merges or splits sessions exactly as if it
-    had arrived in order.  The per-user scan is split into hourly buckets.
+    The per-user scan is split into hourly buckets.
     """
-    prev = with_previous(plays.select("user_id", "ts"), ["user_id"], ["ts"], ["ts"], time_bucket("ts"))
+    prev = with_previous(plays.select(*keys, "ts"), list(keys), ["ts"], ["ts"], time_bucket("ts"))
     flagged = prev.withColumn(
         "_start", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_ms)),
                          F.col("ts")))
-    assigned = running_total(flagged, ["user_id"], ["ts"], "_start", time_bucket("ts"), "session_start", how="max")
-    return assigned.groupBy("user_id", "session_start").agg(
+    assigned = running_total(flagged, list(keys), ["ts"], "_start", time_bucket("ts"), "session_start", how="max")
+    return assigned.groupBy(*keys, "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("plays"))
 
 
 def session_windows(spark: SparkSession, out: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return gap_sessions(read_batches(spark, out, _parse_datatype_string(SESSION_PLAYS)))
+    """All sessions so far, joined over midnight."""
+    stored = _stored_sessions(spark, out)
+    return spark.createDataFrame([], SESSIONS) if stored is None else join_sessions(stored.drop(PART))

@@ -96,3 +96,20 @@ def test_batches_write_changed_users_and_new_plays_only(spark, tmp_path):
     assert ids == set(range(5)) and set(before.values()) < ids
     days = logs._committed_fact(spark, fact, 2, ["2026-03-03"])
     assert days.count() == 1 and "PartitionFilters: [isnotnull(part" in days._jdf.queryExecution().toString()
+
+
+def test_late_plays_move_only_the_sessions_next_to_them(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    minute = 60_000
+    early = [(1, 0), (1, 10), (1, 50), (1, 23 * 60 + 50), (1, 24 * 60 + 5), (2, 0), (2, 24 * 60)]
+    late = [(1, 30), (1, 30), (1, 200), (2, 24 * 60 + 31)]  # the first joins two sessions
+    for name, plays, hours in (("a.json", early, 25), ("b.json", late, 26)):
+        _deliver(src, name, [_event(user, T0 + at * minute) for user, at in plays], T0 + hours * HOUR)
+        logs.session_windows_stream(spark, src, out, ck)
+    got = sorted(tuple(r) for r in logs.session_windows(spark, out).collect())
+    want = [(1, 0, 50, 5), (1, 200, 200, 1), (1, 1430, 1445, 2), (2, 0, 0, 1), (2, 1440, 1440, 1), (2, 1471, 1471, 1)]
+    assert got == [(user, T0 + a * minute, T0 + b * minute, n) for user, a, b, n in want]
+    plays = spark.createDataFrame([(user, T0 + at * minute) for user, at in early + late], "user_id int, ts long")
+    assert got == sorted(tuple(r) for r in logs.gap_sessions(plays).collect())
+    written = {(r.user_id, str(r.part)) for r in spark.read.parquet(f"{out}/batch_id=1").collect()}
+    assert written == {(1, "2026-03-01"), (2, "2026-03-02")}
