@@ -7,6 +7,11 @@ once with one priority queue: the next node opened is the one whose splits
 the query was closest to on the way, in whichever tree. What lies in the
 leaves it reaches is compared with it exactly, in double precision.
 
+The number of leaves is that of the sample, so leaves grow with the table. A
+large one is compared in cells: its vectors and its queries are each dealt into
+parts of about ``CELL_ROWS``, and every part of the one meets every part of the
+other in a task of bounded size.
+
 Equal vectors are one entry with its smallest ids, as many as an answer can
 hold, so a vector that fills a third of the table is compared once.
 """
@@ -21,12 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.llm.words import mix
+
 SAMPLE = 20_000
 TREES = 12
 LEAF_SAMPLE = 80
 #: Share of all leaves that a query opens. Vectors without clusters need this
 #: much for a recall of 0.9; a smaller share does for others.
 OPENED = 0.05
+CELL_ROWS = 10_000
+SENT_ROWS = 20_000
 
 
 class Tree:
@@ -34,12 +43,12 @@ class Tree:
 
     def __init__(self, rows: np.ndarray, rng: np.random.Generator) -> None:
         self.normals, self.middles, self.children = [], [], []
-        self.leaves = 0
+        self.sizes = []
         self.root = self._grow(rows, rng)
         self.normals = np.array(self.normals).reshape(-1, rows.shape[1])
 
     def _grow(self, rows: np.ndarray, rng: np.random.Generator) -> int:
-        """Number of the new node; leaves are numbered -1, -2, ..."""
+        """Number of the new node; leaves are numbered -1, -2, ... and ``sizes`` has the rows of each."""
         if len(rows) > LEAF_SAMPLE:
             a, b = rows[rng.choice(len(rows), 2, replace=False)]
             normal = a - b + 1e-3 * rng.normal(size=len(a))
@@ -54,8 +63,8 @@ class Tree:
                 self.children.append(None)
                 self.children[node] = (self._grow(rows[left], rng), self._grow(rows[~left], rng))
                 return node
-        self.leaves += 1
-        return -self.leaves
+        self.sizes.append(len(rows))
+        return -len(self.sizes)
 
     def leaf_of(self, rows: np.ndarray) -> np.ndarray:
         out, work = np.zeros(len(rows), np.int64), [(self.root, np.arange(len(rows)))]
@@ -90,10 +99,25 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows / np.abs(rows).max(axis=1, keepdims=True), axis=1, keepdims=True) / np.abs(rows).max(axis=1, keepdims=True)
 
 
+def _cells(part: np.ndarray, asks: np.ndarray, blocks: np.ndarray, query_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows go to which cells of their leaf.
+
+    ``part`` is any fixed number of a row's vector and ``blocks`` the number of
+    blocks that its leaf deals candidates into. A candidate goes to its own block
+    beside each block of queries, and a query to its own beside each of candidates.
+    """
+    copies = np.where(asks, blocks, query_blocks)
+    row = np.repeat(np.arange(len(part)), copies)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
+    own = part[row] % np.where(asks[row], query_blocks, blocks[row])
+    return row, np.where(asks[row], other * query_blocks + own, own * query_blocks + other)
+
+
 def _place(forest, probes: int):
     """Each vector's leaves, as a candidate, and those it asks for as a query."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = forest.value
+        trees, blocks, query_blocks = forest.value
+        starts = np.cumsum([0, *map(len, blocks)])
         for batch in batches:
             for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
                 rows = _unit(part["vector"])
@@ -106,15 +130,20 @@ def _place(forest, probes: int):
                     tree.append(found[:, 0])
                     leaf.append(found[:, 1])
                     asks.append(np.ones(len(found), bool))
-                rest = part.select(["entry", "vector"]).take(pa.array(np.concatenate(at)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tree)), pa.array(np.concatenate(leaf)), pa.array(np.concatenate(asks)), *rest.columns],
-                                                 names=["tree", "leaf", "asks", "entry", "vector"])
+                at, tree, leaf, asks = map(np.concatenate, (at, tree, leaf, asks))
+                number = (mix(np.asarray(part["entry"]).view(np.uint64)) >> np.uint64(1)).astype(np.int64)
+                row, cell = _cells(number[at], asks, np.concatenate(blocks)[starts[tree] - leaf - 1], query_blocks)
+                for i in range(0, len(row), SENT_ROWS):
+                    own = row[i : i + SENT_ROWS]
+                    sent = part.select(["entry", "vector"]).take(pa.array(at[own]))
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (tree[own], leaf[own], cell[i : i + SENT_ROWS], asks[own])), *sent.columns],
+                                                     names=["tree", "leaf", "cell", "asks", "entry", "vector"])
 
     return run
 
 
 def _compare(most: int):
-    """The best candidates of one leaf for each query that reached it."""
+    """The best candidates of one cell for each of its queries."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         asks, entry = np.asarray(table["asks"].to_pylist(), bool), np.asarray(table["entry"])
@@ -160,11 +189,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, opened: float = OP
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     units, rng = _unit(sample["vector"].combine_chunks()), np.random.default_rng(1)
     trees = [Tree(units, rng) for _ in range(TREES if len(units) > LEAF_SAMPLE else 1)]
-    leaves = sum(t.leaves for t in trees)
+    leaves = sum(len(t.sizes) for t in trees)
     probes = max(min(leaves, 2 * len(trees)), round(opened * leaves))
-    forest = spark.sparkContext.broadcast(trees)
-    placed = entries.select("entry", "vector", "is_query").mapInArrow(_place(forest, probes), "tree long, leaf long, asks boolean, entry long, vector array<double>")
-    found = placed.groupBy("tree", "leaf").applyInArrow(_compare(k + 1), "query long, entry long, score double").groupBy("query", "entry").agg(F.max("score").alias("score"))
+    held, asked = entries.agg(F.count("*"), F.count_if("is_query")).first()
+    # The sample tells how much of the table each leaf will hold.
+    blocks = [np.ceil(np.array(t.sizes) * held / (len(units) * CELL_ROWS)).astype(np.int64) for t in trees]
+    forest = spark.sparkContext.broadcast((trees, blocks, max(1, -(-asked * probes // (leaves * CELL_ROWS)))))
+    placed = entries.select("entry", "vector", "is_query").mapInArrow(_place(forest, probes), "tree long, leaf long, cell long, asks boolean, entry long, vector array<double>")
+    found = placed.groupBy("tree", "leaf", "cell").applyInArrow(_compare(k + 1), "query long, entry long, score double").groupBy("query", "entry").agg(F.max("score").alias("score"))
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "entry"))).where(F.col("place") <= k + 1)
     answers = best.join(entries.select("entry", "ids"), "entry").select("query", "score", F.explode("ids").alias("vec_id"))
     answers = answers.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).where(F.col("place") <= k + 1)

@@ -154,7 +154,9 @@ def test_benchmark_words_are_those_of_all_windows(spark, docs, texts, empty):
     assert decontamination.contamination(empty, bench).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("cell_rows", [nearest_vectors.CELL_ROWS, 15])
+def test_nearest_vectors(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(nearest_vectors, "CELL_ROWS", cell_rows)
     r = np.random.default_rng(0)
     rows = [(i, r.normal(size=8).round(3).tolist()) for i in range(600)] + [(600 + i, [1.0] * 8) for i in range(30)]
     odd = [(900, None), (950, [0.0] * 8), (951, [1.0, None] + [0.0] * 6), (952, [float("nan")] * 8), (953, [1.0]), (None, [1.0] * 8)]
@@ -167,10 +169,18 @@ def test_nearest_vectors(spark):
         assert [x["rank"] for x in own] == [1, 2, 3, 4, 5]
         assert np.allclose([x.score for x in own], [m[x.vec_id] @ m[q] for x in own])
         hits += len({x.vec_id for x in own} & set([i for i in np.lexsort((np.arange(630), -(m @ m[q]).round(12))) if i != q][:5]))
-    assert hits >= 0.8 * 5 * 13
+    assert hits >= 0.9 * 5 * 13
     assert nearest_vectors.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_each_query_meets_each_vector_of_its_leaf_once():
+    r = np.random.default_rng(4)
+    part, asks = r.integers(0, 1 << 40, 300), np.arange(300) % 3 == 0
+    row, cell = nearest_vectors._cells(part, asks, np.full(300, 7), 4)
+    met = Counter((a, b) for c in range(28) for a in row[cell == c] if asks[a] for b in row[cell == c] if not asks[b])
+    assert len(met) == 100 * 200 and set(met.values()) == {1}
+
+
 def test_language_model_prefers_target_text(spark, docs, texts, empty):
     got = {r.doc_id: r for r in language_model.cross_entropy_difference(docs, spark.createDataFrame([(8,), (9,), (None,)], "doc_id long")).collect()}
     assert [got[i].n_tokens for i in range(len(texts))] == [len((t or "").split()) + 1 for t in texts]
