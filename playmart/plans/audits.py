@@ -28,34 +28,32 @@ def null_audit_from(events_stage: DataFrame, songs_stage: DataFrame, songplays:
                     songs: DataFrame, artists: DataFrame, users: DataFrame, time: DataFrame) -> DataFrame:
     """For each NOT NULL column: NULLs in the source the load filters, and NULLs in the built table.
 
-    Each count is a one-row aggregate; the counts are stacked and summed per
-    column, so the whole report is one lazy plan.
+    One aggregate per table counts all of its columns. The source and the built
+    side of a column are then added up, so the whole report is one lazy plan.
     """
     plays = play_events(events_stage)
-    checks = [
-        ("songs", "song_id", songs_stage, "song_id", songs, "song_id"),
-        ("songs", "artist_id", songs_stage, "artist_id", songs, "artist_id"),
-        ("artists", "artist_id", songs_stage, "artist_id", artists, "artist_id"),
-        ("artists", "name", songs_stage, "artist_name", artists, "name"),
-        ("users", "user_id", plays, "user_id", users, "user_id"),
-        ("users", "first_name", plays, "first_name", users, "first_name"),
-        ("users", "last_name", plays, "last_name", users, "last_name"),
-        ("time", "start_time", songplays, "start_time", time, "start_time"),
+    sources = [
+        (songs_stage, [("songs", "song_id", "song_id"), ("songs", "artist_id", "artist_id"),
+                       ("artists", "artist_id", "artist_id"), ("artists", "name", "artist_name")]),
+        (plays, [("users", c, c) for c in ("user_id", "first_name", "last_name")]),
+        (songplays, [("time", "start_time", "start_time")]),
+    ]
+    built = [
+        (songs, [("songs", c, c) for c in ("song_id", "artist_id")]),
+        (artists, [("artists", c, c) for c in ("artist_id", "name")]),
+        (users, [("users", c, c) for c in ("user_id", "first_name", "last_name")]),
+        (time, [("time", "start_time", "start_time")]),
     ]
     parts = []
-    for table, column, src, src_col, built, built_col in checks:
-        parts.append(src.agg(F.count_if(F.col(src_col).isNull()).alias("source_nulls")).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            "source_nulls", F.lit(0).cast("long").alias("table_nulls")))
-        parts.append(built.agg(F.count_if(F.col(built_col).isNull()).alias("table_nulls")).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.lit(0).cast("long").alias("source_nulls"), "table_nulls"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    for side, tables_of in (("source_nulls", sources), ("table_nulls", built)):
+        for df, checks in tables_of:
+            counts = null_counts(df, list(dict.fromkeys(own for _, _, own in checks)))
+            parts.append(counts.select(F.inline(F.array(*[
+                F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(own).alias(side))
+                for table, column, own in checks]))))
+    stacked = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
     return stacked.groupBy("table_name", "column_name").agg(
-        F.sum("source_nulls").cast("long").alias("source_nulls"),
-        F.sum("table_nulls").cast("long").alias("table_nulls"))
+        F.sum("source_nulls").alias("source_nulls"), F.sum("table_nulls").alias("table_nulls"))
 
 
 def duplicate_key_audit_from(songs: DataFrame, artists: DataFrame, users: DataFrame,
