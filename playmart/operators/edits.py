@@ -6,6 +6,9 @@ points from each. So each text is filed under all texts that such deletions
 leave, and only texts with a common entry are compared. Long texts have too
 many deletions; they are cut into three pieces instead, one of which two edits
 must leave whole, and at most two places aside.
+
+A text has hundreds of entries, so the index is kept for large groups. In a
+small one, comparing all of its texts is less work.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 EDITS = 2
 #: Texts with more code points are filed by pieces.
 LONG = 48
+#: Groups with more texts are searched through the index.
+SMALL_GROUP = 256
 
 
 def _deletions(text: Column) -> Column:
@@ -52,17 +57,24 @@ def _possible_pieces(text: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def near_pairs(left: DataFrame, right: DataFrame, same: tuple[str, str], near: tuple[str, str]) -> DataFrame:
+def near_pairs(left: DataFrame, right: DataFrame, same: tuple[str, str], near: tuple[str, str], small: int = SMALL_GROUP) -> DataFrame:
     """Pairs of rows equal in the ``same`` columns and at most two edits apart in the ``near`` ones.
 
     Columns are given as (of left, of right), and no name may stand in both
     tables. Adds ``edits``. A pair with several common entries comes out that
-    often; group by what is wanted of it.
+    often; group by what is wanted of it. Where more than ``small`` rows of
+    ``right`` have the same value, they are searched through the index.
     """
     a, b = F.col(near[0]), F.col(near[1])
-    filed = right.withColumn("_key", F.explode(F.when(F.length(b) > LONG, _own_pieces(b)).otherwise(_deletions(b))))
+    equal = F.col(same[0]) == F.col(same[1])
+    large = right.groupBy(F.col(same[1]).alias("_large")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > small).select("_large")
+    few = left.join(right.join(large, F.col(same[1]) == F.col("_large"), "left_anti"), equal)
+
+    filed = right.join(large, F.col(same[1]) == F.col("_large"), "left_semi").withColumn(
+        "_key", F.explode(F.when(F.length(b) > LONG, _own_pieces(b)).otherwise(_deletions(b))))
     short = F.when(F.length(a) <= LONG + EDITS, _deletions(a)).otherwise(F.array().cast("array<bigint>"))
     long = F.when(F.length(a) > LONG - EDITS, _possible_pieces(a)).otherwise(F.array().cast("array<bigint>"))
-    sought = left.withColumn("_sought", F.explode(F.concat(short, long)))
-    pairs = sought.join(filed, (F.col("_sought") == F.col("_key")) & (F.col(same[0]) == F.col(same[1])))
-    return pairs.withColumn("edits", F.levenshtein(a, b, EDITS)).where("edits >= 0").drop("_key", "_sought")
+    sought = left.join(large, F.col(same[0]) == F.col("_large"), "left_semi").withColumn("_sought", F.explode(F.concat(short, long)))
+    # The index is far larger than the table it is made of, from which its size is guessed: it must not be broadcast.
+    many = sought.hint("merge").join(filed, (F.col("_sought") == F.col("_key")) & equal).drop("_key", "_sought")
+    return few.unionByName(many).withColumn("edits", F.levenshtein(a, b, EDITS)).where("edits >= 0")

@@ -100,8 +100,19 @@ def test_near_texts_equal_comparison_of_all_pairs(spark):
             texts.append("".join(t))
     left = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "i int, a string, ka string")
     right = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "j int, b string, kb string")
+    want = {(i, j, d) for i, a in enumerate(texts) for j, b in enumerate(texts) if (d := edits_between(a, b)) <= 2}
     got = {(x.i, x.j, x.edits) for x in near_pairs(left, right, ("ka", "kb"), ("a", "b")).collect()}
-    assert got == {(i, j, d) for i, a in enumerate(texts) for j, b in enumerate(texts) if (d := edits_between(a, b)) <= 2}
+    assert got == want
+    got = {(x.i, x.j, x.edits) for x in near_pairs(left, right, ("ka", "kb"), ("a", "b"), small=10).collect()}
+    assert got == want  # through the index
+
+
+def test_index_of_near_texts_is_not_broadcast(spark):
+    left = spark.createDataFrame([("River Song", "k")], "a string, ka string")
+    right = spark.createDataFrame([("River Sing", "k")], "b string, kb string")
+    plan = near_pairs(left, right, ("ka", "kb"), ("a", "b"))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_sought" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
 
 
 def test_suggestions_prefer_fewer_edits_then_smaller_ids(spark):
