@@ -1,28 +1,25 @@
 """Items that have the most members in common, such as artists and their listeners.
 
-Joining the table with itself on the member would emit every pair of items
-that a member has, which grows with the square of a busy member's items.
-Instead the counts are a matrix product in blocks: items are numbered in
-order of their names and cut into blocks, and one task at a time counts the
-common members of all items of two blocks in a table of fixed size, reading the
-members in order. Each pair of blocks returns only its best items.
+Joining the table with itself on the member emits every pair of items that a
+member has. That is cheap for most members, but grows with the square of a busy
+member's items. So busy members are counted apart: items with the same busy
+members make a class, all items of two classes have equally many busy members in
+common, and only the first few items of a class can be among an item's best
+unless they share other members too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import top_k_per_group
 from playmart.session import checkpoint_root
 
-BLOCK_ITEMS = 2048
-BLOCK_MEMBERS = 1024
-_SHARED = "item long, other long, shared long"
+#: Members with more items are busy.
+BUSY_ITEMS = 4096
+#: The class of items without a busy member.
+_NONE = -1
 
 
 def numbered(items: DataFrame, name: str) -> DataFrame:
@@ -37,85 +34,54 @@ def numbered(items: DataFrame, name: str) -> DataFrame:
     return dealt.join(F.broadcast(starts), "_part").select(name, (F.col("_before") + place).alias("item"))
 
 
-class Block:
-    """Common members of the items of two blocks."""
-
-    def __init__(self, low: int, high: int, size: int) -> None:
-        self.low, self.high, self.size = low * size, high * size, size
-        self.shared = np.zeros((size, size), np.int64)
-
-    def add(self, member: np.ndarray, item: np.ndarray) -> None:
-        """Count whole members, given as rows sorted by member."""
-        row = np.cumsum(np.append(False, member[1:] != member[:-1]))
-        for start in range(0, int(row[-1]) + 1, BLOCK_MEMBERS):
-            a, b = np.searchsorted(row, (start, start + BLOCK_MEMBERS))
-            sides = []
-            for first in (self.low, self.high):
-                has, at = np.zeros((BLOCK_MEMBERS, self.size), np.float32), item[a:b] - first
-                inside = (at >= 0) & (at < self.size)
-                has[row[a:b][inside] - start, at[inside]] = 1
-                sides.append(has)
-            self.shared += (sides[0].T @ sides[1]).astype(np.int64)
-
-    def best(self, k: int) -> pa.RecordBatch:
-        """For each item its ``k`` items of the other block with the most common members, ties to the smaller number."""
-        if self.low == self.high:
-            np.fill_diagonal(self.shared, 0)
-        out = []
-        for shared, first, other in ((self.shared, self.low, self.high), (self.shared.T, self.high, self.low))[: 1 + (self.low != self.high)]:
-            order = shared * self.size + np.arange(self.size)[::-1]
-            top = np.argpartition(-order, k, axis=1)[:, :k]
-            count = np.take_along_axis(shared, top, axis=1)
-            row, column = np.nonzero(count)
-            out.append(np.stack((row + first, top[row, column] + other, count[row, column])))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], names=["item", "other", "shared"])
-
-
-def _count(k: int, size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, key, left = None, None, np.zeros((4, 0), np.int64)
-
-        def counted(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-            nonlocal block, key
-            ends = np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1
-            for own in np.split(rows, ends, axis=1):
-                if own.shape[1]:
-                    if key != (own[0, 0], own[1, 0]):
-                        if block:
-                            yield block.best(k)
-                        key = own[0, 0], own[1, 0]
-                        block = Block(*map(int, key), size)
-                    block.add(own[2], own[3])
-
-        for batch in batches:
-            rows = np.concatenate((left, np.stack([np.asarray(batch[c]) for c in ("low", "high", "member", "item")])), axis=1)
-            # The last member may go on in the next batch.
-            new = np.flatnonzero((rows[:3, 1:] != rows[:3, :-1]).any(axis=0)) + 1
-            cut = int(new[-1]) if len(new) else 0
-            yield from counted(rows[:, :cut])
-            left = rows[:, cut:]
-        yield from counted(left)
-        if block:
-            yield block.best(k)
-
-    return run
-
-
-def most_shared(pairs: DataFrame, item: str, member: str, k: int, size: int = BLOCK_ITEMS) -> DataFrame:
+def _classes(busy: DataFrame) -> DataFrame:
+    """Each item of ``busy`` (member, item) with its ``class``, the smallest item that has the same members."""
+    of = busy.groupBy("item").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    return of.join(of.groupBy("members").agg(F.min("item").alias("class")), "members").select("item", "class")
+
+
+def _class_overlap(busy: DataFrame) -> DataFrame:
+    """How many busy members (``both``) the items of two classes have in common, for classes with any."""
+    of = busy.where("item = class").select("member", "class")
+    pairs = of.join(of.select("member", F.col("class").alias("other_class")), "member")
+    return pairs.groupBy("class", "other_class").agg(F.count(F.lit(1)).alias("both"))
+
+
+def most_shared(pairs: DataFrame, item: str, member: str, k: int, size: int = BUSY_ITEMS) -> DataFrame:
     """For each ``item`` of ``pairs``, the ``k`` others that share the most distinct members with it.
 
     ``member`` is a whole number. Returns item, rank from 1, other and shared;
     ties go by name. Items without a common member with any other have no
-    rows, and rows with a null on either side count for nothing. ``size`` is the
-    number of items in a block, more than ``k``.
+    rows, and rows with a null on either side count for nothing. Members with
+    more than ``size`` items are counted by class; the result is the same.
     """
     own = pairs.where(F.col(item).isNotNull() & F.col(member).isNotNull()).select(F.col(item).alias("name"), F.col(member).cast("long").alias("member")).distinct()
-    names = numbered(own.select("name").distinct(), "name")
-    last = names.agg(F.max("item")).first()[0] or 0
-    block = F.floor(F.col("item") / size)
-    dealt = own.join(names, "name").select("member", "item", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(last // size))).alias("with"))
-    dealt = dealt.select(F.least("block", "with").cast("long").alias("low"), F.greatest("block", "with").cast("long").alias("high"), "member", "item")
-    found = dealt.repartition("low", "high").sortWithinPartitions("low", "high", "member").mapInArrow(_count(k, size), _SHARED)
-    best = top_k_per_group(found, "item", "shared", "other", k)
-    return best.join(names, "item").select(F.col("name").alias("item"), "rank", F.col("other").alias("_other"), "shared").join(
+    names = numbered(own.select("name").distinct(), "name").checkpoint()
+    own = own.join(names, "name").select("member", "item").checkpoint()
+    many = own.groupBy("member").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > size).select("member")
+    busy = own.join(many, "member", "left_semi")
+    classes = _classes(busy).checkpoint()
+    busy = busy.join(classes, "item").checkpoint()
+    overlap = _class_overlap(busy).checkpoint()
+
+    # Items that share other members: within a class of others, busy members add the same to all.
+    light = own.join(many, "member", "left_anti").join(classes, "item", "left").select("member", "item", F.coalesce("class", F.lit(_NONE)).alias("class"))
+    low = light.select("member", "item", "class")
+    high = light.select("member", F.col("item").alias("other"), F.col("class").alias("other_class"))
+    half = low.join(high, "member").where("item < other").groupBy("item", "class", "other", "other_class").agg(F.count(F.lit(1)).alias("some"))
+    both_ways = half.withColumn("_ways", F.explode(F.array(
+        F.struct("item", "class", "other", "other_class"),
+        F.struct(F.col("other").alias("item"), F.col("other_class").alias("class"), F.col("item").alias("other"), F.col("class").alias("other_class")),
+    ))).select("_ways.*", "some")
+    best = top_k_per_group(both_ways, ["item", "other_class"], "some", "other", k)
+    found = best.join(overlap, ["class", "other_class"], "left").select("item", "other", (F.col("some") + F.coalesce("both", F.lit(0))).alias("shared"))
+
+    # Items that share busy members alone: one more than asked for, as an item's own class may list itself.
+    first = top_k_per_group(classes.select(F.col("class").alias("other_class"), F.col("item").alias("other"), F.lit(0).alias("_same")), "other_class", "_same", "other", k + 1)
+    listed = top_k_per_group(overlap.join(first.select("other_class", "other"), "other_class"), "class", "both", "other", k + 1)
+    alike = classes.join(listed.select("class", "other", F.col("both").alias("shared")), "class").where("item <> other").select("item", "other", "shared")
+
+    total = found.unionByName(alike).groupBy("item", "other").agg(F.max("shared").alias("shared"))
+    ranked = top_k_per_group(total, "item", "shared", "other", k)
+    return ranked.join(names, "item").select(F.col("name").alias("item"), "rank", F.col("other").alias("_other"), "shared").join(
         names.select(F.col("item").alias("_other"), F.col("name").alias("other")), "_other").select("item", "rank", "other", "shared")
