@@ -153,10 +153,15 @@ def approx_session_length_quantiles_from(songplays: DataFrame, accuracy: int = 1
     )
 
 
-def approx_song_reach_from(songplays: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_song_reach_from(songplays: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated listeners of each song, within about 1 %.
+
+    A sketch starts small and grows with its song's listeners up to
+    ``2 ** lg_size`` bytes, so a catalogue of rarely played songs takes little memory.
+    """
     s = songplays.where(F.col("song_id").isNotNull() & F.col("user_id").isNotNull())
     return s.groupBy("song_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).cast("double").alias("listeners_estimate"))
 
 
 def song_daily_plays_from(songplays: DataFrame) -> DataFrame:
