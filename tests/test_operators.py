@@ -79,6 +79,20 @@ def test_most_shared_matches_brute_force(spark):
     assert got == want
 
 
+def test_most_shared_counts_several_busy_members(spark):
+    """Most members are busy here, and some items have no other members."""
+    rnd = random.Random(8)
+    has = {(f"i{rnd.randint(0, 24):02}", rnd.randint(1, 9)) for _ in range(80)} | {(f"j{i}", 50) for i in range(9)} | {(f"i{i:02}", 51) for i in range(12)}
+    got = {(r["item"], r["rank"]): (r["other"], r["shared"]) for r in overlap.most_shared(
+        spark.createDataFrame([*has], "item string, member int"), "item", "member", 3, size=8).collect()}
+    of = {a: {m for i, m in has if i == a} for a, _ in has}
+    want = {}
+    for a in of:
+        shared = sorted((-len(of[a] & of[b]), b) for b in of if b != a and of[a] & of[b])
+        want |= {(a, k + 1): (b, -n) for k, (n, b) in enumerate(shared[:3])}
+    assert got == want
+
+
 def test_surrogate_key_dense(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
     ids = [r["k"] for r in with_surrogate_key(df, "k", ["a", "b"], start=5, buckets=7).collect()]
