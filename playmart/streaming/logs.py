@@ -25,17 +25,25 @@ SESSION_GAP_MS = 1_800_000
 LATEST_ORDER = ["ts", "item_in_session", "level", "first_name", "last_name", "gender"]
 
 
-def log_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of log files in one micro-batch, whole files and at least one.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
+def log_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving log files under ``source`` as numbered lines with the file's arrival time.
 
     Files are taken oldest first by modification time; ``maxFileAge`` is
-    lifted so that late-arriving backfill files are never skipped.
+    lifted so that late-arriving backfill files are never skipped. A
+    micro-batch has a cost of its own, however little it reads, so batches are
+    sized by bytes: a backlog of many small files takes few of them.
+    ``max_files_per_trigger`` sizes them by files instead.
     """
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option(most[0], str(most[1]))
         .option("maxFileAge", "36500d")
         .load(source)
         .select(
@@ -52,7 +60,11 @@ def _batch_dir(table_dir: str, batch_id: int) -> str:
 
 
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows, in folders by the columns ``by``; a replay of the same batch replaces them."""
+    """Write one micro-batch's rows, in folders by the columns ``by``; a replay of the same batch replaces them.
+
+    A folder's rows are gathered first, so that not every task writes a file into each.
+    """
+    df = df.hint("rebalance", *by) if by else df
     df.write.mode("overwrite").partitionBy(*by).parquet(_batch_dir(table_dir, batch_id))
 
 
@@ -81,7 +93,7 @@ LEDGER = "path string, rows_loaded bigint, rows_rejected bigint"
 
 
 def stage_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     max_files_per_trigger: int = 1) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stage every arriving log file into ``out``: events_stage, quarantine and a per-file ledger.
 
     Runs until the files present now are processed (``availableNow``), then
@@ -118,7 +130,7 @@ def ledger(spark: SparkSession, out: str) -> DataFrame:
 
 
 def dedup_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     max_files_per_trigger: int = 1) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each distinct event (all 18 staged columns, NULLs equal) the first time it arrives.
 
     Deduplication is Spark's streaming ``dropDuplicates`` over all columns;
@@ -141,7 +153,7 @@ LATE = "window_start timestamp, late_dropped bigint"
 
 
 def hourly_plays_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Plays per event-time UTC hour, each hour written once, when it can no longer change.
 
     A play more than a day older than its file's arrival is late and only
@@ -187,7 +199,7 @@ def hourly_plays(spark: SparkSession, out: str) -> DataFrame:
 
 
 def latest_levels_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each user's latest details current as files arrive.
 
     A streaming maximum per user (the same ordering as the batch rule) lives in
@@ -242,7 +254,7 @@ def latest_levels(spark: SparkSession, out: str) -> DataFrame:
 
 
 def songplays_stream(spark: SparkSession, source: str, songs_stage: DataFrame, out: str, checkpoint: str,
-                     max_files_per_trigger: int = 1) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the play fact current: append only fact rows not stored yet, with new ids.
 
     Each micro-batch builds its distinct fact rows, removes rows already in
@@ -294,7 +306,7 @@ SESSIONS = "user_id int, session_start bigint, session_end bigint, plays bigint"
 
 
 def session_windows_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each user's gap-based sessions current as files arrive.
 
     Sessions are stored by UTC day, cut at midnight. A micro-batch forms the

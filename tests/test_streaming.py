@@ -43,6 +43,15 @@ def test_stage_stream_restarts_without_loss_or_repeats(spark, tmp_path):
                       "log_data/2026/03/c.json": (1, 0)}
 
 
+def test_many_small_files_take_one_batch(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for i in range(5):
+        _deliver(src, f"{i}.json", [_event(i, T0 + i)], T0 + (i + 1) * HOUR)
+    logs.stage_log_stream(spark, src, out, str(tmp_path / "ck"))
+    assert logs._committed_batches(spark, f"{out}/ledger") == [0]
+    assert sorted(r.user_id for r in logs.staged_events(spark, out).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_hourly_plays_late_rule(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     arrived = T0 + 30 * HOUR
