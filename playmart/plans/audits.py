@@ -20,6 +20,7 @@ from playmart.plans.star import (
     songplay_rows,
     songs_stage_of,
 )
+from playmart.session import stored
 from playmart.sources import tables
 from playmart.sources.staging import SONGS_STAGE_SQL, STAGED_EVENTS_SQL, play_events
 
@@ -165,7 +166,7 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     events, songs_stage = events_stage_of(spark, folder), songs_stage_of(spark, folder)
-    fact = songplay_rows(events, songs_stage)
+    fact = stored(songplay_rows(events, songs_stage).select("song_id", "artist_id", "user_id", "start_time"), "audited-keys")
     return orphan_key_audit_from(build_songs(songs_stage), build_artists(songs_stage),
                                  build_users(events), build_time(fact), fact)
 

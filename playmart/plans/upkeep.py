@@ -17,7 +17,7 @@ from playmart.functions.time import epoch_ms_to_timestamp
 from playmart.operators.keys import with_surrogate_key
 from playmart.plans.activity import churned_users_from
 from playmart.plans.star import SONGPLAY_ROWS_SQL, build_songplays, build_users, events_stage_of, songplay_rows, songs_stage_of
-from playmart.session import new_run_dir
+from playmart.session import stored
 from playmart.sources import tables
 from playmart.sources.staging import play_events
 from playmart.warehouse import Warehouse
@@ -31,13 +31,6 @@ def _equal(left: DataFrame, right: DataFrame, columns: list[str] | tuple[str, ..
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """``df`` written below the shared folder and read again, so that later changes to its sources don't change it."""
-    path = new_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def write_fact_by_day(wh: Warehouse, events_stage: DataFrame, songs_stage: DataFrame) -> None:
     """Write the play fact as a new parted table."""
     parts.create(wh, "songplays")
@@ -52,24 +45,23 @@ def rematch_songplays(wh: Warehouse, events_stage: DataFrame, songs_stage: DataF
     a play had without a song goes, unless another play still gives it. Other
     rows keep their ids, and the id of a row that goes is not given out again.
     """
-    spark = wh.spark
     named = new_songs.select(F.col("artist_name").alias("artist"), F.col("title").alias("song")).distinct()
     plays = play_events(events_stage)
     touched = plays.join(named, ["artist", "song"], "left_semi")
 
-    rows = _stored(spark, songplay_rows(touched, new_songs).withColumn(parts.PART, parts.day_of("start_time")), "rematched")
+    rows = stored(songplay_rows(touched, new_songs).withColumn(parts.PART, parts.day_of("start_time")), "rematched")
     held = parts.rows(wh, "songplays", parts.names(rows))
-    new = _stored(spark, rows.join(held, _equal(rows, held, [parts.PART, *schemas.PLAY_COLUMNS]), "left_anti"), "new-rows")
+    new = stored(rows.join(held, _equal(rows, held, [parts.PART, *schemas.PLAY_COLUMNS]), "left_anti"), "new-rows")
     first = parts.next_id(wh, "songplays", "songplay_id")
     parts.give_out_ids(wh, "songplays", first + new.count())
     parts.append(wh, with_surrogate_key(new, "songplay_id", schemas.PLAY_COLUMNS, start=first), "songplays")
 
     # A play without a song may look like another one in the fact, which names a song that is still unknown.
-    songless = _stored(spark, touched.select(epoch_ms_to_timestamp("ts").alias("start_time"), *LISTENED[1:]).distinct(), "songless")
+    songless = stored(touched.select(epoch_ms_to_timestamp("ts").alias("start_time"), *LISTENED[1:]).distinct(), "songless")
     timed = plays.withColumn("start_time", epoch_ms_to_timestamp("ts"))
     alike = songplay_rows(timed.join(songless, _equal(timed, songless, LISTENED), "left_semi"), songs_stage)
     alike = alike.where("song_id IS NULL AND artist_id IS NULL")
-    gone = _stored(spark, songless.join(alike, _equal(songless, alike, LISTENED), "left_anti"), "matched-now")
+    gone = stored(songless.join(alike, _equal(songless, alike, LISTENED), "left_anti"), "matched-now")
     _erase(wh, "songplays", gone.withColumn(parts.PART, parts.day_of("start_time")), [parts.PART, *LISTENED], "song_id IS NULL AND artist_id IS NULL")
     return first
 
@@ -96,7 +88,7 @@ def erase_users(wh: Warehouse, gone: DataFrame) -> DataFrame:
     are rewritten; ``users`` and ``known_users`` are rewritten if they have any.
     Returns, for each table, its rows before, and the rows and users erased.
     """
-    gone = _stored(wh.spark, gone.select(F.col("user_id").cast("long").alias("gone_id")).where("gone_id IS NOT NULL").distinct(), "closed-accounts")
+    gone = stored(gone.select(F.col("user_id").cast("long").alias("gone_id")).where("gone_id IS NOT NULL").distinct(), "closed-accounts")
     report = []
     for table in PERSONAL_TABLES:
         held = wh.table(table)

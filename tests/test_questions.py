@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import activity, adhoc, analytics, graph, loads, models
+from playmart.plans import activity, adhoc, analytics, audits, graph, loads, models
 from playmart.plans.star import build_artists, build_songs, build_users_latest, events_stage_of, fact_rows_of, songs_stage_of
 
 
@@ -99,3 +99,12 @@ def test_learned_answers_cover_every_user(spark, small, events):
     segments = models.listener_segments(spark, small).collect()
     assert len(segments) == len({r.user_id for r in segments}) and {r.user_id for r in segments} <= users
     assert {r.segment for r in segments} <= set(range(4))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_orphan_keys_match_plays_to_songs_once(spark, small):
+    """The audit reads stored keys of the fact: its own plan joins no play to a song by name."""
+    assert "Join LeftOuter" not in _plan(audits.orphan_key_audit(spark, small))
