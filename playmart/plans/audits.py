@@ -159,7 +159,7 @@ def null_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     events, songs_stage = events_stage_of(spark, folder), songs_stage_of(spark, folder)
-    fact = build_songplays(events, songs_stage)
+    fact = stored(build_songplays(events, songs_stage).select("songplay_id", "start_time"), "audited-keys")
     return duplicate_key_audit_from(build_songs(songs_stage), build_artists(songs_stage),
                                     build_users(events), build_time(fact), fact)
 

@@ -108,3 +108,7 @@ def _plan(df):
 def test_orphan_keys_match_plays_to_songs_once(spark, small):
     """The audit reads stored keys of the fact: its own plan joins no play to a song by name."""
     assert "Join LeftOuter" not in _plan(audits.orphan_key_audit(spark, small))
+
+
+def test_repeated_keys_match_plays_to_songs_once(spark, small):
+    assert "Join LeftOuter" not in _plan(audits.duplicate_key_audit(spark, small))
