@@ -81,8 +81,16 @@ def string_width_audit_from(events_stage: DataFrame, songs_stage: DataFrame, max
 
 
 def duplicate_events_report_from(events: DataFrame) -> DataFrame:
-    """How many rows repeat another row exactly (all columns, NULLs equal)."""
-    groups = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """How many rows repeat another row exactly (all columns, NULLs equal).
+
+    Rows are first counted by a hash of all columns. One whose hash no other
+    row has is no repeat, so only the rest are compared, and held, whole.
+    """
+    hashed = events.withColumn("_hash", F.xxhash64(*events.columns))
+    by_hash = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    alike = hashed.join(by_hash.where("_n > 1").select("_hash"), "_hash", "left_semi")
+    groups = by_hash.where("_n = 1").select("_n").unionByName(
+        alike.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n")).select("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

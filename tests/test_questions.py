@@ -112,3 +112,10 @@ def test_orphan_keys_match_plays_to_songs_once(spark, small):
 
 def test_repeated_keys_match_plays_to_songs_once(spark, small):
     assert "Join LeftOuter" not in _plan(audits.duplicate_key_audit(spark, small))
+
+
+def test_repeated_events_are_compared_whole_only_where_hashes_repeat(spark):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, None, 1.0), (1, None, 1.0), (1, None, 1.0), (2, "a", None), (None, None, None)]
+    report = audits.duplicate_events_report_from(spark.createDataFrame(rows, "n int, t string, d double"))
+    assert tuple(report.first()) == (7, 4, 2, 3)
+    assert "Join LeftSemi" in _plan(report)
