@@ -75,6 +75,13 @@ def test_estimates_are_near_exact_counts(spark, small, fact):
         assert r.plays == lengths[math.ceil(r.quantile * len(lengths)) - 1]
 
 
+def test_rarely_played_songs_are_counted_exactly(spark):
+    """A small sketch keeps its listeners themselves."""
+    plays = spark.range(1, 400).select(F.col("id").cast("string").alias("song_id"), F.explode(F.sequence(F.lit(1), F.col("id").cast("int"))).alias("user_id"))
+    got = {int(r.song_id): r.listeners_estimate for r in analytics.approx_song_reach_from(plays).collect()}
+    assert got == {n: float(n) for n in range(1, 400)}
+
+
 def test_late_lines_by_file(spark):
     """Made-up lines of one slot: two are late, one of them by an hour."""
     start = 1_772_323_200_000  # 2026-03-01 00:00 UTC
