@@ -30,6 +30,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
+    edges = edges.select("src", "dst", "weight").checkpoint()  # read twice below
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).checkpoint()
     flagged = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out")), "node", "left") \

@@ -131,13 +131,17 @@ def song_transitions_from(events_stage: DataFrame) -> DataFrame:
     """Counts of (song, next song) within each (user, session), after removing repeated rows.
 
     A session is short, so the scan is partitioned by (user, session); the
-    hour bucket still splits a pathological session.
+    hour bucket still splits a pathological session. Of the columns that only
+    tell repeated rows from others, a 64-bit hash is moved: it is compared among
+    plays of one user, time and song alone.
     """
+    used = ["user_id", "session_id", "ts", "item_in_session", "artist", "song"]
+    rest = [c for c in events_stage.columns if c not in used]
     plays = play_events(events_stage).where(
         F.col("user_id").isNotNull() & F.col("session_id").isNotNull() & F.col("ts").isNotNull()
         & F.col("artist").isNotNull() & F.col("song").isNotNull()
-    ).distinct()
-    seq = with_previous(plays.select("user_id", "session_id", "ts", "item_in_session", "artist", "song"),
+    ).select(*used, F.xxhash64(*rest, *[F.isnull(c) for c in rest]).alias("_rest")).distinct()
+    seq = with_previous(plays.select(*used),
                         ["user_id", "session_id"], ["ts", "item_in_session", "artist", "song"],
                         ["artist", "song"], time_bucket("ts"))
     return seq.where(F.col("prev_artist").isNotNull()).groupBy(

@@ -20,6 +20,17 @@ def events(spark, small):
     return events_stage_of(spark, small).collect()
 
 
+def test_transitions_drop_repeated_rows_without_moving_them_whole(spark, small):
+    play = events_stage_of(spark, small).where("page = 'NextSong' AND user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL AND song IS NOT NULL").limit(1)
+    play = play.withColumn("level", F.lit("free")).withColumn("location", F.lit(None).cast("string"))
+    # Made-up copies: one equal in all columns, and two that differ in columns no transition shows.
+    log = play.union(play).union(play.withColumn("level", F.lit(None).cast("string")).withColumn("location", F.lit("free"))).union(play.withColumn("user_agent", F.lit("other")))
+    moves = activity.song_transitions_from(log)
+    assert [r.transitions for r in moves.collect()] == [2]
+    plan = activity.song_transitions_from(events_stage_of(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "user_agent" in line]
+
+
 def test_preview_shows_rows_of_the_fact(spark, small):
     assert analytics.preview_songplays(spark, small).count() == 5
 
