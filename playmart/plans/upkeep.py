@@ -24,6 +24,7 @@ from playmart.warehouse import Warehouse
 
 #: What a fact row tells of a play but the song.
 LISTENED = [c for c in schemas.PLAY_COLUMNS if c not in ("song_id", "artist_id")]
+SONGLESS = "song_id IS NULL AND artist_id IS NULL"
 
 
 def _equal(left: DataFrame, right: DataFrame, columns: list[str] | tuple[str, ...]) -> Column:
@@ -31,10 +32,19 @@ def _equal(left: DataFrame, right: DataFrame, columns: list[str] | tuple[str, ..
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def _songless_part() -> Column:
+    return F.concat(parts.day_of("start_time"), F.lit("-songless"))
+
+
+def _fact_part() -> Column:
+    """A fact row's part: its day, and apart from it the day's rows without a song, which new songs may change."""
+    return F.when(F.expr(SONGLESS), _songless_part()).otherwise(parts.day_of("start_time"))
+
+
 def write_fact_by_day(wh: Warehouse, events_stage: DataFrame, songs_stage: DataFrame) -> None:
     """Write the play fact as a new parted table."""
     parts.create(wh, "songplays")
-    parts.append(wh, build_songplays(events_stage, songs_stage).withColumn(parts.PART, parts.day_of("start_time")), "songplays")
+    parts.append(wh, build_songplays(events_stage, songs_stage).withColumn(parts.PART, _fact_part()), "songplays")
 
 
 def rematch_songplays(wh: Warehouse, events_stage: DataFrame, songs_stage: DataFrame, new_songs: DataFrame) -> int:
@@ -49,7 +59,7 @@ def rematch_songplays(wh: Warehouse, events_stage: DataFrame, songs_stage: DataF
     plays = play_events(events_stage)
     touched = plays.join(named, ["artist", "song"], "left_semi")
 
-    rows = stored(songplay_rows(touched, new_songs).withColumn(parts.PART, parts.day_of("start_time")), "rematched")
+    rows = stored(songplay_rows(touched, new_songs).withColumn(parts.PART, _fact_part()), "rematched")
     held = parts.rows(wh, "songplays", parts.names(rows))
     new = stored(rows.join(held, _equal(rows, held, [parts.PART, *schemas.PLAY_COLUMNS]), "left_anti"), "new-rows")
     first = parts.next_id(wh, "songplays", "songplay_id")
@@ -60,9 +70,9 @@ def rematch_songplays(wh: Warehouse, events_stage: DataFrame, songs_stage: DataF
     songless = stored(touched.select(epoch_ms_to_timestamp("ts").alias("start_time"), *LISTENED[1:]).distinct(), "songless")
     timed = plays.withColumn("start_time", epoch_ms_to_timestamp("ts"))
     alike = songplay_rows(timed.join(songless, _equal(timed, songless, LISTENED), "left_semi"), songs_stage)
-    alike = alike.where("song_id IS NULL AND artist_id IS NULL")
+    alike = alike.where(SONGLESS)
     gone = stored(songless.join(alike, _equal(songless, alike, LISTENED), "left_anti"), "matched-now")
-    _erase(wh, "songplays", gone.withColumn(parts.PART, parts.day_of("start_time")), [parts.PART, *LISTENED], "song_id IS NULL AND artist_id IS NULL")
+    _erase(wh, "songplays", gone.withColumn(parts.PART, _songless_part()), [parts.PART, *LISTENED], SONGLESS)
     return first
 
 

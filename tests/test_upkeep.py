@@ -56,6 +56,18 @@ def test_new_songs_change_only_the_plays_that_name_them(spark):
     assert wh.table("songplays").count() == 0 and parts.next_id(wh, "songplays", "songplay_id") == max(after.values()) + 1
 
 
+def test_new_songs_leave_the_files_of_other_matched_plays(spark):
+    play = lambda user, artist, song: (user, DAY + user, "NextSong", "free", artist, song, 100.0)
+    log = events(spark, [play(1, "A", "old"), play(2, "A", "new"), play(3, "A", "unknown")])
+    old, late = [("A", "old", "S1", "R1")], [("A", "new", "S3", "R1")]
+    wh = Warehouse.fresh(spark, "rematch")
+    upkeep.write_fact_by_day(wh, log, songs(spark, old))
+    matched = set(wh.table("songplays").where("song_id = 'S1'").select("_metadata.file_path").toPandas()["file_path"])
+    upkeep.rematch_songplays(wh, log, songs(spark, old + late), songs(spark, late))
+    assert matched == set(wh.table("songplays").where("song_id = 'S1'").select("_metadata.file_path").toPandas()["file_path"])
+    assert sorted((r.user_id, r.song_id) for r in wh.table("songplays").collect()) == [(1, "S1"), (2, "S3"), (3, None)]
+
+
 def test_closed_accounts_leave_no_row_in_any_file(spark):
     play = lambda user, day: (user, day * DAY, "NextSong", "free", "A", "song", 100.0)
     log = events(spark, [play(1, 1), play(2, 1), play(2, 1), play(1, 2), play(2, 3), play(None, 3), (1, None, "Cancellation Confirmation", "free", None, None, None)])
