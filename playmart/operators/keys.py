@@ -31,13 +31,16 @@ def with_surrogate_key(
     order: Sequence[str],
     start: int | Column = 0,
     buckets: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``name`` holding ``start .. start + n - 1``, each value once.
 
     ``order`` should identify a row (the fact's rows are distinct over it);
     ties still get distinct ids, in an unspecified order.  ``start`` may be
     a literal or a one-row scalar column expression such as a table's
-    current maximum plus one.
+    current maximum plus one.  With ``distinct``, ``order`` must name all
+    columns, and repeated rows are dropped first: they share a bucket, so this
+    takes no shuffle of its own.
     """
     b = buckets or default_buckets(df)
     cols = [F.col(c) for c in order]
@@ -45,6 +48,8 @@ def with_surrogate_key(
     # no extra filter and both uses of `hashed` stay identical: Spark then
     # computes the input once and reuses its shuffle for the bucket sizes.
     hashed = df.withColumn("_bucket", F.coalesce(F.pmod(F.xxhash64(*cols), F.lit(b)).cast("int"), F.lit(0)))
+    if distinct:
+        hashed = hashed.repartition("_bucket").distinct()
     sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # A running total over at most `b` rows: the single window partition is bounded.
     offsets = sizes.select(

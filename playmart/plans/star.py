@@ -44,8 +44,8 @@ def match_songs(plays: DataFrame, songs_stage: DataFrame) -> DataFrame:
     ).drop("_artist", "_title")
 
 
-def songplay_rows(events_stage: DataFrame, songs_stage: DataFrame) -> DataFrame:
-    """The fact's distinct rows over its eight play columns, without ids."""
+def _matched_rows(events_stage: DataFrame, songs_stage: DataFrame) -> DataFrame:
+    """The fact's eight play columns of every match, repeats included."""
     matched = match_songs(
         play_events(events_stage).select(
             "ts", "user_id", "level", "session_id", "location", "user_agent", "artist", "song"),
@@ -54,13 +54,18 @@ def songplay_rows(events_stage: DataFrame, songs_stage: DataFrame) -> DataFrame:
     return matched.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
-    ).distinct()
+    )
+
+
+def songplay_rows(events_stage: DataFrame, songs_stage: DataFrame) -> DataFrame:
+    """The fact's distinct rows over its eight play columns, without ids."""
+    return _matched_rows(events_stage, songs_stage).distinct()
 
 
 def build_songplays(events_stage: DataFrame, songs_stage: DataFrame, start: int = 0) -> DataFrame:
     """The play fact with ``songplay_id`` taking each value ``start .. start+n-1`` once."""
-    rows = songplay_rows(events_stage, songs_stage)
-    keyed = with_surrogate_key(rows, "songplay_id", schemas.PLAY_COLUMNS, start=start)
+    rows = _matched_rows(events_stage, songs_stage)
+    keyed = with_surrogate_key(rows, "songplay_id", schemas.PLAY_COLUMNS, start=start, distinct=True)
     return keyed.select(*schemas.SONGPLAYS.fieldNames())
 
 

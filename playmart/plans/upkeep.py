@@ -87,6 +87,8 @@ def _erase(wh: Warehouse, table: str, gone: DataFrame, columns: list[str], only:
 
 
 ERASED = "table_name string, rows_before bigint, rows_erased bigint, users_erased bigint"
+#: So many user ids are sent to every task; the rows of a table then stay where they were read.
+FEW_USERS = 1_000_000
 #: Closed accounts are known from the staged events, so these go last: a stopped run can then be repeated.
 PERSONAL_TABLES = ("known_users", "users", "songplays", "events_stage")
 
@@ -99,6 +101,8 @@ def erase_users(wh: Warehouse, gone: DataFrame) -> DataFrame:
     Returns, for each table, its rows before, and the rows and users erased.
     """
     gone = stored(gone.select(F.col("user_id").cast("long").alias("gone_id")).where("gone_id IS NOT NULL").distinct(), "closed-accounts")
+    few = gone.count() <= FEW_USERS
+    gone = F.broadcast(gone) if few else gone
     report = []
     for table in PERSONAL_TABLES:
         held = wh.table(table)
@@ -110,7 +114,7 @@ def erase_users(wh: Warehouse, gone: DataFrame) -> DataFrame:
         if parts.PART in held.columns:
             touched = parts.names(found.where("gone_id IS NOT NULL"))
             held = parts.rows(wh, table, touched)
-            parts.replace(wh, held.join(gone, held["user_id"] == gone["gone_id"], "left_anti"), table, touched)
+            parts.replace(wh, held.join(gone, held["user_id"] == gone["gone_id"], "left_anti"), table, touched, gather=not few)
         else:
             wh.write(held.join(gone, held["user_id"] == gone["gone_id"], "left_anti"), table)
     return wh.spark.createDataFrame(report, ERASED)

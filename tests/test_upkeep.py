@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playmart import parts, schemas
 from playmart.operators.edits import LONG, near_pairs
 from playmart.plans import activity, matching, upkeep
-from playmart.plans.star import build_users, songplay_rows
+from playmart.plans.star import build_songplays, build_users, songplay_rows
 from playmart.warehouse import Warehouse
 
 DAY = 86_400_000
@@ -68,6 +68,29 @@ def test_new_songs_leave_the_files_of_other_matched_plays(spark):
     assert sorted((r.user_id, r.song_id) for r in wh.table("songplays").collect()) == [(1, "S1"), (2, "S3"), (3, None)]
 
 
+def test_fact_rows_are_made_distinct_and_numbered_in_one_shuffle(spark):
+    log = events(spark, [(1, 1000 + i % 2, "NextSong", "free", "A", "song", 100.0) for i in range(6)] + [(2, 1000, "NextSong", "free", "A", "song", 1.0)])
+    fact = build_songplays(log, songs(spark, [("A", "song", "S1", "R1")]))
+    assert sorted((r.songplay_id, r.user_id) for r in fact.collect()) in ([(0, 1), (1, 2)], [(0, 2), (1, 1)])
+    assert "hashpartitioning(start_time" not in fact._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_many_and_few_closed_accounts_are_erased_alike(spark, monkeypatch, few):
+    monkeypatch.setattr(upkeep, "FEW_USERS", few)
+    log = events(spark, [(user, day * DAY, "NextSong", "free", "A", "song", 1.0) for user in (1, 2, 3, None) for day in (1, 2)])
+    wh = Warehouse.fresh(spark, "people")
+    parts.create(wh, "events_stage")
+    parts.append(wh, log.withColumn(parts.PART, parts.day_of_ms("ts")), "events_stage")
+    upkeep.write_fact_by_day(wh, log, songs(spark, []))
+    wh.write(build_users(log), "users")
+    wh.write(spark.createDataFrame([(3, "Ann")], "user_id long, first_name string"), "known_users")
+    got = {tuple(r) for r in upkeep.erase_users(wh, spark.createDataFrame([(1,), (3,)], "user_id int")).collect()}
+    assert got == {("events_stage", 8, 4, 2), ("songplays", 8, 4, 2), ("users", 3, 2, 2), ("known_users", 1, 1, 1)}
+    for table in ("events_stage", "songplays"):
+        assert Counter(r.user_id for r in wh.table(table).collect()) == {2: 2, None: 2}
+
+
 def test_closed_accounts_leave_no_row_in_any_file(spark):
     play = lambda user, day: (user, day * DAY, "NextSong", "free", "A", "song", 100.0)
     log = events(spark, [play(1, 1), play(2, 1), play(2, 1), play(1, 2), play(2, 3), play(None, 3), (1, None, "Cancellation Confirmation", "free", None, None, None)])
