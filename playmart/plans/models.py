@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import with_surrogate_key
-from playmart.operators.ranking import top_k_per_group
+from playmart.operators.products import largest_products
 from playmart.plans.star import events_stage_of, fact_rows_of
+from playmart.session import stored
 from playmart.sources.staging import play_events
 
 # App pages that describe how a listener uses the service (the cancellation
@@ -88,29 +89,17 @@ def churn_prediction_from(events_stage: DataFrame, seed: int = 7) -> DataFrame:
 
 def song_recommendations_from(songplays: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """Top-k unplayed songs per listener from implicit-feedback ALS over play counts."""
-    plays = songplays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull()) \
-        .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
-    songs = with_surrogate_key(plays.select("song_id").distinct(), "item", ["song_id"]) \
-        .withColumn("item", F.col("item").cast("int"))
+    plays = stored(songplays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+                   .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")), "play-counts")
+    songs = stored(with_surrogate_key(plays.select("song_id").distinct(), "item", ["song_id"])
+                   .withColumn("item", F.col("item").cast("int")), "song-items")
     ratings = plays.join(songs, "song_id").select(F.col("user_id").cast("int"), "item", "plays")
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=20.0, coldStartStrategy="drop", seed=seed)
     model = als.fit(ratings)
-    # Among as many suggestions as a listener knows songs and k more, k are new. Listeners are asked for in
-    # groups that know up to the same power of two, so that a heavy one doesn't lengthen the others' lists.
-    known = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("known"))
-    known = known.select("user_id", F.greatest(F.lit(2 * k), F.pow(F.lit(2), F.ceil(F.log2("known")))).cast("int").alias("most"))
-    recs = None
-    for most in sorted(r["most"] for r in known.select("most").distinct().collect()):  # a few powers of two
-        own = model.recommendForUserSubset(known.where(F.col("most") == most), most + k)
-        recs = own if recs is None else recs.unionByName(own)
-    if recs is None:
-        recs = model.recommendForAllUsers(k)
-    recs = recs.select("user_id", F.explode("recommendations").alias("r")) \
-        .select("user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    unplayed = recs.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    ranked = top_k_per_group(unplayed, "user_id", "score", "item", k)
-    return ranked.join(songs, "item").select("user_id", "rank", "song_id", "score")
+    known = ratings.select(F.col("user_id").alias("id"), "item")
+    best = largest_products(model.userFactors, model.itemFactors, known, k)
+    return best.join(songs, "item").select(F.col("id").alias("user_id"), "rank", "song_id", "score")
 
 
 def listener_segments_from(events_stage: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
